@@ -70,8 +70,13 @@ def season_start_year(season: ColumnOrName) -> Column:
 
 
 def name_key(*parts: ColumnOrName) -> Column:
-    """Lower-cased name parts joined by one blank; no trimming or accent folding."""
-    return F.lower(F.concat_ws(" ", *[_col(p) for p in parts]))
+    """Lower-cased name parts joined by one blank; no trimming or accent folding; NULL if a part is."""
+    pieces = []
+    for i, p in enumerate(parts):
+        if i:
+            pieces.append(F.lit(" "))
+        pieces.append(_col(p))
+    return F.lower(F.concat(*pieces))
 
 
 def hex_unescape(text: ColumnOrName) -> Column:
