@@ -34,7 +34,7 @@ def parse_utc_timestamp(text: ColumnOrName) -> Column:
     """
     t = _col(text)
     frac = F.regexp_extract(t, EVENT_TIME_PATTERN, 3)
-    micros = F.rpad(F.substring(F.concat(frac, F.lit(".000000")), 2, 6), 6, "0")
+    micros = F.rpad(F.substring(F.concat(frac, F.lit("000000")), 2, 6), 6, "0")
     normalized = F.concat(
         F.regexp_extract(t, EVENT_TIME_PATTERN, 1), F.lit(" "),
         F.regexp_extract(t, EVENT_TIME_PATTERN, 2), F.lit("."), micros, F.lit("+00:00"),
@@ -93,7 +93,7 @@ def hex_unescape(text: ColumnOrName) -> Column:
 def confidence_text(probability: ColumnOrName) -> Column:
     """probability * 100, rounded half-even to one decimal, written with '%' (0.75 -> '75.0%')."""
     p = _col(probability)
-    return F.format_string("%.1f%%", F.bround(p * 100, 1))
+    return F.when(p.isNotNull(), F.format_string("%.1f%%", F.bround(p * 100, 1)))
 
 
 def percent_whole(probability: ColumnOrName) -> Column:

@@ -63,3 +63,91 @@ def team_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.for_session(spark, data_dir)
     stored = write_and_reload(team_training_table_frame(spark, data_dir), ws.table("team_training"))
     return stored
+
+
+# Reference SQL (DuckDB) over the landed tables registered as views under their names.
+SEASON_STANDINGS_SQL = """
+SELECT league, season, team_name,
+       count(*)::BIGINT AS games_played,
+       count(*) FILTER (WHERE upper(result) = 'W')::BIGINT AS wins,
+       count(*) FILTER (WHERE upper(result) = 'D')::BIGINT AS draws,
+       count(*) FILTER (WHERE upper(result) = 'L')::BIGINT AS losses,
+       sum(goals) AS goals_for,
+       sum(goals_against) AS goals_against,
+       sum(pts)::BIGINT AS points,
+       round_even(sum(xg), 1) AS xg,
+       round_even(sum(xga), 1) AS xga
+FROM (SELECT DISTINCT * FROM team_matches)
+GROUP BY league, season, team_name
+"""
+
+SEASON_TABLE_SQL = f"""
+SELECT *, CASE WHEN ranking <= 6 THEN 1 ELSE 0 END::INT AS top_6_label
+FROM (
+  SELECT *, (rank() OVER (PARTITION BY league, season ORDER BY points DESC))::INT AS ranking
+  FROM ({SEASON_STANDINGS_SQL})
+)
+ORDER BY league, season, points DESC, team_name
+"""
+
+TOP6_HISTORY_SQL = f"""
+SELECT league, season, team_name, points, ranking, previous_season_rank
+FROM (
+  SELECT *, coalesce(lag(ranking) OVER (PARTITION BY league, team_name ORDER BY season), 0)::INT
+            AS previous_season_rank
+  FROM ({SEASON_TABLE_SQL})
+)
+WHERE top_6_label = 1
+"""
+
+MATCH_STATS_SQL = """
+SELECT league, season, team_name,
+       avg(xg) AS xg_per_match, avg(goals) AS goals_per_match, avg(possession) AS avg_possession,
+       count(match_id)::BIGINT AS matches_played,
+       count(*) FILTER (WHERE upper(result) = 'W')::BIGINT AS wins,
+       count(*) FILTER (WHERE upper(result) = 'D')::BIGINT AS draws,
+       count(*) FILTER (WHERE upper(result) = 'L')::BIGINT AS losses,
+       (count(*) FILTER (WHERE upper(result) = 'W'))::DOUBLE / nullif(count(match_id), 0) AS win_ratio,
+       (3 * count(*) FILTER (WHERE upper(result) = 'W') + count(*) FILTER (WHERE upper(result) = 'D'))::DOUBLE
+         / nullif(count(match_id), 0) AS points_per_match
+FROM (SELECT DISTINCT * FROM team_matches)
+GROUP BY league, season, team_name
+"""
+
+SQUAD_STATS_SQL = """
+SELECT league, season, team_name,
+       avg(xg_per_game) AS avg_xg, avg(goals_per_game) AS avg_goals,
+       sum(assists)::BIGINT AS total_assists, count(player_id)::BIGINT AS squad_depth,
+       avg(pass_accuracy) AS avg_pass_accuracy, avg(tackles_per_game) AS avg_tackles,
+       avg(interceptions_per_game) AS avg_interceptions
+FROM (SELECT DISTINCT * FROM player_seasons)
+GROUP BY league, season, team_name
+"""
+
+_INT_TEXT = "'^-?[0-9]+$'"
+_DEC_TEXT = "'^[0-9]+(\\.[0-9]+)?$'"
+_INTS = ["games_played", "wins", "draws", "losses", "goals_for", "goals_against", "points", "ranking", "top_6_label"]
+_DECS = ["xg", "xga"]
+
+
+def _typed_sql(c: str) -> str:
+    if c in _DECS:
+        return f"CASE WHEN regexp_full_match({c}, {_DEC_TEXT}) THEN TRY_CAST({c} AS DOUBLE) END"
+    return f"CASE WHEN regexp_full_match({c}, {_INT_TEXT}) THEN TRY_CAST({c} AS INTEGER) END"
+
+
+def _bad_sql(c: str) -> str:
+    return f"(coalesce({c}, '') <> '' AND ({_typed_sql(c)}) IS NULL)"
+
+
+STANDINGS_CSV_VALIDATE_SQL = (
+    "SELECT row_id, league, season, team_name, "
+    + ", ".join(f"{_typed_sql(c)} AS {c}" for c in
+                ["games_played", "wins", "draws", "losses", "goals_for", "goals_against", "points", "xg", "xga",
+                 "ranking", "top_6_label"])
+    + " FROM standings_rows WHERE NOT ("
+    + " AND ".join(f"coalesce({c}, '') = ''" for c in ["season", "team_name", *_INTS, *_DECS])
+    + ") AND NOT ("
+    + " OR ".join(_bad_sql(c) for c in _INTS + _DECS)
+    + ")"
+)

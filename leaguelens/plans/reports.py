@@ -156,3 +156,83 @@ def match_player_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         written = read_stored(spark, ws.table(f"stored_{name}")).count()
         report.append((name, int(seen.get["rows"]), int(written)))
     return spark.createDataFrame(report, "source string, rows_read bigint, rows_written bigint")
+
+
+# Reference SQL (DuckDB) over the landed tables registered as views under their names.
+_LATEST_RUN_ROWS_SQL = """
+(SELECT f.* FROM team_forecasts f JOIN (
+   SELECT league, season, arg_max(run_id, (last_at, run_id)) AS run_id
+   FROM (SELECT league, season, run_id, max(scored_at) AS last_at FROM team_forecasts GROUP BY ALL)
+   GROUP BY ALL) r USING (league, season, run_id))
+"""
+
+FORECAST_DISPLAY_SQL = """
+SELECT forecast_id,
+       CASE WHEN prediction = 1 THEN 'Top 6' ELSE 'Not Top 6' END AS label,
+       printf('%.1f%%', round_even(probability * 100, 1)) AS confidence,
+       round_even(probability * 100, 0)::INT AS percent
+FROM team_forecasts
+"""
+
+PREDICTED_TOP6_SQL = f"""
+SELECT league, season, predicted_rank, team_name, probability FROM (
+  SELECT *, (row_number() OVER (PARTITION BY league, season ORDER BY probability DESC, team_name))::INT
+            AS predicted_rank
+  FROM {_LATEST_RUN_ROWS_SQL} WHERE prediction = 1 AND probability IS NOT NULL)
+WHERE predicted_rank <= 6
+"""
+
+CURRENT_TOP_N_SQL = f"""
+SELECT league, rank, team_name, probability, printf('%.1f%%', round_even(probability * 100, 1)) AS confidence
+FROM (
+  SELECT *, (row_number() OVER (PARTITION BY league ORDER BY probability DESC, team_name))::INT AS rank
+  FROM {_LATEST_RUN_ROWS_SQL} WHERE season = '{LIVE_SEASON}' AND probability IS NOT NULL)
+WHERE rank <= 6
+"""
+
+TEAM_LATEST_FORECAST_SQL = f"""
+SELECT league, team_name, arg_max(season, season) AS season,
+       arg_max(prediction, season) AS prediction, arg_max(probability, season) AS probability
+FROM {_LATEST_RUN_ROWS_SQL} GROUP BY league, team_name
+"""
+
+SEASON_FORECASTS_SQL = f"""
+SELECT league, team_name, prediction, probability, run_id, scored_at
+FROM {_LATEST_RUN_ROWS_SQL} WHERE season = '{PAST_SEASON}'
+"""
+
+REQUEST_COUNTS_SQL = """
+SELECT coalesce(endpoint, 'unknown') AS endpoint, status, count(*)::BIGINT AS requests
+FROM request_log GROUP BY ALL
+"""
+
+LATENCY_HISTOGRAM_SQL = """
+WITH r AS (SELECT latency_seconds AS l FROM request_log WHERE latency_seconds IS NOT NULL),
+b(le, upper) AS (VALUES ('0.01', 0.01::DOUBLE), ('0.05', 0.05), ('0.1', 0.1), ('0.5', 0.5), ('1.0', 1.0),
+                        ('2.0', 2.0), ('5.0', 5.0), ('+Inf', 'inf'::DOUBLE))
+SELECT le, upper, (SELECT count(*) FROM r WHERE l <= upper)::BIGINT AS cumulative_count,
+       (SELECT count(*) FROM r)::BIGINT AS latency_count,
+       (SELECT coalesce(sum(l), 0) FROM r) AS latency_sum
+FROM b
+"""
+
+REQUEST_RATE_SQL = """
+SELECT m AS window_minutes, window_start, window_start + to_minutes(m) AS window_end,
+       coalesce(endpoint, 'unknown') AS endpoint, status, count(*)::BIGINT AS requests,
+       count(*) / (60.0 * m) AS rate
+FROM (SELECT *, time_bucket(to_minutes(m), ts::TIMESTAMP) AS window_start
+      FROM request_log, (VALUES (1), (5)) t(m))
+GROUP BY m, window_start, coalesce(endpoint, 'unknown'), status
+"""
+
+LAST5_FORM_SQL = """
+SELECT league, season, team_name, match_id, kickoff,
+       (count(*) OVER w)::INT AS form_games,
+       coalesce(sum(pts) OVER w, 0)::BIGINT AS form_points,
+       coalesce(sum(goals) OVER w, 0) AS form_goals_for,
+       coalesce(sum(goals_against) OVER w, 0) AS form_goals_against,
+       coalesce(array_to_string(list_reverse(list(coalesce(upper(result), '?')) OVER w), ''), '') AS form_text
+FROM (SELECT DISTINCT * FROM team_matches)
+WINDOW w AS (PARTITION BY league, season, team_name ORDER BY kickoff, match_id
+             ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
+"""
