@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguelens.operators import forecasts, indexing, standings, telemetry
@@ -139,8 +139,8 @@ def last5_form(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_player_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store typed copies of the match and squad files (overwriting) and report row counts.
 
-    Rows read are counted by an observation on the write itself; rows written
-    are counted from the stored table.
+    Rows read are counted on the typed scan; rows written are counted from the
+    stored table after the write.
     """
     prepare(spark)
     ws = Workspace.for_session(spark, data_dir)
@@ -151,10 +151,10 @@ def match_player_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     report = []
     for name, df in sources.items():
-        seen = Observation(f"read_{name}")
-        write_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), ws.table(f"stored_{name}"))
+        rows_read = df.count()
+        write_table(df, ws.table(f"stored_{name}"))
         written = read_stored(spark, ws.table(f"stored_{name}")).count()
-        report.append((name, int(seen.get["rows"]), int(written)))
+        report.append((name, int(rows_read), int(written)))
     return spark.createDataFrame(report, "source string, rows_read bigint, rows_written bigint")
 
 
