@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguelens.operators.joins import broadcast_if_small
+from leaguelens.operators.ranking import with_global_row_number
 
 # Above this many non-NULL values per feature, exact medians switch from a
 # buffering aggregate to a distributed sort-and-rank selection.
@@ -133,10 +134,14 @@ def with_balanced_weights(df: DataFrame, label: str = "label", out: str = "weigh
 
 
 def position_codes(training: DataFrame, col: str = "position") -> DataFrame:
-    """Distinct non-NULL values of the training rows, coded 0, 1, ... by code point order."""
+    """Distinct non-NULL values of the training rows, coded 0, 1, ... by code point order.
+
+    Numbered with a distributed global row number, so a column with many
+    distinct values is not ordered in one task.
+    """
     values = training.where(F.col(col).isNotNull()).select(col).distinct()
-    w = Window.orderBy(F.col(col))  # over the distinct categories only
-    return values.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    numbered = with_global_row_number(values, [F.col(col)], "_n")
+    return numbered.select(col, (F.col("_n") - 1).cast("int").alias("code"))
 
 
 def encode_positions(df: DataFrame, codes: DataFrame, col: str = "position",

@@ -29,3 +29,24 @@ def with_global_row_number(df: DataFrame, order: list[Column | str], out: str =
     numbered = ordered.join(broadcast_if_small(offsets.select("_part", "_offset", "_first")), "_part")
     return numbered.withColumn(out, F.col("_offset") + (F.col("_mono") - F.col("_first")) + 1) \
         .drop("_part", "_mono", "_offset", "_first")
+
+
+def with_prefix_sum(df: DataFrame, group: list[str], order: list[str], value: str, out: str) -> DataFrame:
+    """``out`` = sum of ``value`` over the rows of the same group that come before this row in ``order``.
+
+    Rows are range-partitioned by (group, order) and checkpointed. Totals per
+    (partition, group) — at most one row per partition and group — give each
+    chunk the sum of the earlier partitions; inside a chunk a window over
+    (partition, group) adds the rows before. A hot group is spread over many
+    range partitions instead of landing in one task.
+    """
+    keys = [*group, *order]
+    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ordered = ordered.withColumn("_part", F.spark_partition_id()).checkpoint()
+    totals = ordered.groupBy("_part", *group).agg(F.sum(value).alias("_total"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *group, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    with_inside = ordered.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+    joined = with_inside.join(broadcast_if_small(offsets), ["_part", *group], "left")
+    return joined.withColumn(out, F.col("_offset") + F.col("_inside")).drop("_part", "_offset", "_inside")

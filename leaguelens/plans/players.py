@@ -44,24 +44,33 @@ ELIGIBLE_COLUMNS = [
 class PageData:
     """The page and roster inputs of one dataset, built lazily and shared by the chain's steps."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, live_season: str = LIVE_SEASON):
+    def __init__(self, spark: SparkSession, data_dir: str, live_season: str = LIVE_SEASON,
+                 materialize: bool = False):
+        """``materialize`` stores the flattened page rows and feature rows once, for jobs that
+        use them in several steps, so that pages are parsed once per job."""
         prepare(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.live_season = live_season
+        self.materialize = materialize
         self.tables = Tables(spark, data_dir)
 
+    def _stored(self, df: DataFrame, name: str) -> DataFrame:
+        if not self.materialize:
+            return df
+        return write_and_reload(df, Workspace.for_session(self.spark, self.data_dir).table(name))
+
     @cached_property
     def chosen(self) -> DataFrame:
         return page_source.chosen_pages(self.tables.season_pages)
 
     @cached_property
     def page_matches(self) -> DataFrame:
-        return page_source.team_matches_from_pages(self.chosen)
+        return self._stored(page_source.team_matches_from_pages(self.chosen), "page_team_matches")
 
     @cached_property
     def player_list(self) -> DataFrame:
-        return page_source.players_from_pages(self.chosen)
+        return self._stored(page_source.players_from_pages(self.chosen), "page_players")
 
     @cached_property
     def leading(self) -> DataFrame:
@@ -110,7 +119,8 @@ class PageData:
     @cached_property
     def training_matrix(self) -> DataFrame:
         rows = self.feature_rows(live=False)
-        aligned = prep.align_features(rows, PLAYER_FEATURES, keep=PLAYER_KEY + ["top_6_label"])
+        aligned = self._stored(prep.align_features(rows, PLAYER_FEATURES, keep=PLAYER_KEY + ["top_6_label"]),
+                               "player_training_rows")
         filled = prep.fill_with_medians(aligned, PLAYER_FEATURES, prep.exact_medians(aligned, PLAYER_FEATURES))
         return filled.select(*PLAYER_KEY, *PLAYER_FEATURES, F.col("top_6_label").cast("int").alias("label"))
 
@@ -118,7 +128,7 @@ class PageData:
     def scoring_matrix(self) -> DataFrame:
         rows = self.feature_rows(live=True)
         keep = PLAYER_KEY + ["team_name", "player_name"]
-        aligned = prep.align_features(rows, PLAYER_FEATURES, keep=keep)
+        aligned = self._stored(prep.align_features(rows, PLAYER_FEATURES, keep=keep), "player_scoring_rows")
         return prep.fill_with_medians(aligned, PLAYER_FEATURES, prep.exact_medians(aligned, PLAYER_FEATURES))
 
 
@@ -178,14 +188,14 @@ def team_efficiency_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_team_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible players joined to their team's season table and efficiency features."""
-    d = PageData(spark, data_dir)
+    d = PageData(spark, data_dir, materialize=True)
     rows = ops.eligible(d.enriched_leading, TRAINING_MINUTES).select(*ELIGIBLE_COLUMNS)
     return ops.join_player_team(ops.with_rate_features(rows), d.team_efficiency)
 
 
 def position_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position codes learnt from the training seasons, applied to every joined player row."""
-    d = PageData(spark, data_dir)
+    d = PageData(spark, data_dir, materialize=True)
     rows = ops.join_player_team(
         ops.with_rate_features(ops.eligible(d.enriched_leading, TRAINING_MINUTES).select(*ELIGIBLE_COLUMNS)),
         d.team_efficiency)
@@ -195,12 +205,12 @@ def position_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 27-feature player training matrix with median-filled gaps and the team label."""
-    return PageData(spark, data_dir).training_matrix
+    return PageData(spark, data_dir, materialize=True).training_matrix
 
 
 def live_scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live season's player scoring matrix, aligned to the training features."""
-    return PageData(spark, data_dir).scoring_matrix
+    return PageData(spark, data_dir, materialize=True).scoring_matrix
 
 
 def _fit_player_forest(d: PageData, ws: Workspace, settings: forest.ForestSettings):
@@ -214,7 +224,7 @@ def _fit_player_forest(d: PageData, ws: Workspace, settings: forest.ForestSettin
 def player_forest_training(spark: SparkSession, data_dir: str,
                            settings: forest.ForestSettings = forest.PLAYER_FOREST) -> DataFrame:
     """Fit and save the class-balanced player forest; report its size and training accuracy."""
-    d = PageData(spark, data_dir)
+    d = PageData(spark, data_dir, materialize=True)
     ws = Workspace.for_session(spark, data_dir)
     train, model = _fit_player_forest(d, ws, settings)
     scored = forest.score(model, train, ["label"])
@@ -237,7 +247,7 @@ def _player_model(d: PageData, ws: Workspace):
 
 def forest_feature_importance(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """The k player features with the highest impurity importance in the fitted forest."""
-    d = PageData(spark, data_dir)
+    d = PageData(spark, data_dir, materialize=True)
     ws = Workspace.for_session(spark, data_dir)
     model = _player_model(d, ws)
     importances = forest.forest_of(model).featureImportances.toArray().tolist()
@@ -250,7 +260,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str, k: int = 15) -
 
 def live_player_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live-season player scored with the saved player forest."""
-    d = PageData(spark, data_dir)
+    d = PageData(spark, data_dir, materialize=True)
     ws = Workspace.for_session(spark, data_dir)
     model = _player_model(d, ws)
     return forest.score(model, d.scoring_matrix, PLAYER_KEY + ["team_name", "player_name"])
@@ -258,7 +268,7 @@ def live_player_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_season_top6_forecast(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame:
     """Each league's predicted top six for the season after the live one, stored as a forecast table."""
-    d = PageData(spark, data_dir)
+    d = PageData(spark, data_dir, materialize=True)
     ws = Workspace.for_session(spark, data_dir)
     _, model = _fit_player_forest(d, ws, forest.PLAYER_FOREST)
     scores = forest.score(model, d.scoring_matrix, ["league", "team_name"])

@@ -77,11 +77,11 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = True) -> None:
-    """Overwrite ``path`` with comma-separated text and a header row.
+def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False) -> None:
+    """Overwrite the folder ``path`` with comma-separated part files, each with a header row.
 
-    ``single_file`` writes one part file, which suits an export of a bounded
-    table; large tables should keep their partitioning.
+    Parts keep the table's partitioning so no single task writes everything;
+    ``single_file`` asks for one part, for exports known to be small.
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite").option("header", header).option("sep", ",")

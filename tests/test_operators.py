@@ -321,3 +321,27 @@ def test_team_dimension_ids_and_previous_rank(spark):
     assert dim == {("K", "Alpha"): (1, 1), ("L", "Alpha"): (2, 2), ("L", "beta"): (3, 2)}
     idx = {r.row_id: (r.team_id, r.previous_season_rank) for r in indexing.index_standings(df, indexing.team_dimension(df)).collect()}
     assert idx == {0: (2, 0), 1: (3, 0), 2: (2, 1), 3: (3, 2), 4: (1, 0)}
+
+
+def test_prefix_sum_matches_brute_force(spark):
+    from leaguelens.operators.ranking import with_prefix_sum
+    rng = random.Random(5)
+    rows = [(rng.choice(["a", "b"]) if i % 3 else "hot", i, rng.randint(0, 4)) for i in range(500)]
+    df = spark.createDataFrame(rows, "g string, o int, v int").repartition(6)
+    got = {r.o: r.before for r in with_prefix_sum(df, ["g"], ["o"], "v", "before").collect()}
+    want, acc = {}, {}
+    for g, o, v in sorted(rows, key=lambda r: r[1]):
+        want[o] = acc.get(g, 0)
+        acc[g] = acc.get(g, 0) + v
+    assert got == want
+
+
+def test_auc_distributed_path_matches_window(spark, monkeypatch):
+    from leaguelens.models import evaluation
+    rng = random.Random(2)
+    rows = [(rng.random(), rng.randint(0, 1), "x" if i % 2 else "y") for i in range(300)]
+    df = spark.createDataFrame(rows, "probability double, label int, g string")
+    small = {r.g: r.auc for r in evaluation.auc_by_group(df, ["g"]).collect()}
+    monkeypatch.setattr(evaluation, "WINDOW_SCORES_MAX", 0)
+    large = {r.g: r.auc for r in evaluation.auc_by_group(df, ["g"]).collect()}
+    assert small.keys() == large.keys() and all(abs(small[k] - large[k]) < 1e-12 for k in small)
