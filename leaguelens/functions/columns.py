@@ -10,6 +10,7 @@ ColumnOrName = Column | str
 # Event-time text accepted as UTC: date, a space or 'T', time, optional
 # fraction, optional 'Z' or '+00:00'.
 EVENT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|\+00:00)?$"
+EVENT_TIME_REWRITE = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?\d*(?:Z|\+00:00)?$"
 WHOLE_NUMBER_PATTERN = r"^-?[0-9]+$"
 PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 UNSIGNED_DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
@@ -30,19 +31,13 @@ def parse_utc_timestamp(text: ColumnOrName) -> Column:
 
     Accepts ``YYYY-MM-DD``, a space or ``T``, ``HH:MM:SS``, an optional
     fraction (kept to microseconds) and an optional ``Z`` or ``+00:00``.
-    The result does not depend on the session time zone.
+    One rewrite brings every accepted form to ``YYYY-MM-DD HH:MM:SS[.ffffff]+00:00``,
+    so the result does not depend on the session time zone.
     """
     t = _col(text)
-    frac = F.regexp_extract(t, EVENT_TIME_PATTERN, 3)
-    micros = F.rpad(F.substring(F.concat(frac, F.lit("000000")), 2, 6), 6, "0")
-    normalized = F.concat(
-        F.regexp_extract(t, EVENT_TIME_PATTERN, 1), F.lit(" "),
-        F.regexp_extract(t, EVENT_TIME_PATTERN, 2), F.lit("."), micros, F.lit("+00:00"),
-    )
-    return F.when(
-        t.rlike(EVENT_TIME_PATTERN),
-        F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX")),
-    )
+    normalized = F.regexp_replace(t, EVENT_TIME_REWRITE, "$1 $2$3+00:00")
+    return F.when(t.rlike(EVENT_TIME_PATTERN),
+                  F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX")))
 
 
 def strict_int(text: ColumnOrName) -> Column:

@@ -24,12 +24,14 @@ def score_updates(decoded: DataFrame, model: PipelineModel) -> DataFrame:
     them, and their results are then overridden, so no row is dropped. The
     same function scores batch and stream.
     """
-    scorable = F.col("team_name").isNotNull()
-    for c in messages.STAT_FEATURES:
-        scorable = scorable & F.col(c).isNotNull() & ~F.isnan(c)
+    if "complete" in decoded.columns:
+        scorable = F.col("complete")
+    else:
+        scorable = F.col("team_name").isNotNull()
+        for c in messages.STAT_FEATURES:
+            scorable = scorable & F.col(c).isNotNull() & ~F.isnan(c)
     flagged = decoded.withColumn("scorable", scorable)
-    filled = flagged.withColumns({
-        c: F.when(F.col("scorable"), F.col(c)).otherwise(F.lit(0.0)) for c in messages.STAT_FEATURES})
+    filled = flagged.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in messages.STAT_FEATURES})
     scored = forest.score(model, filled, ["msg_offset", "team_name", "event_time", "scorable"])
     ok = F.col("scorable")
     return scored.select(
@@ -44,7 +46,7 @@ def score_updates(decoded: DataFrame, model: PipelineModel) -> DataFrame:
 def start_scoring(stream: DataFrame, model: PipelineModel, table_path: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
     """Append one prediction per update to a table through the exactly-once file sink."""
-    scored = score_updates(messages.decode_stat_updates(stream), model)
+    scored = score_updates(messages.decode_stat_updates(stream, with_complete=True), model)
     writer = (scored.writeStream.outputMode("append").format("parquet")
               .option("path", table_path).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
