@@ -77,6 +77,31 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_csv_inferred(spark, path: str) -> DataFrame:
+    """Read comma-separated files with a header row, inferring column types (one extra pass)."""
+    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+
+
+def read_standings_files(spark, path: str, league: str | None = None, encoding: str = "UTF-8") -> DataFrame:
+    """Read raw standings CSV files as text lines in the landed-lines layout.
+
+    Every field is read as text (comma separated, one header row, no quoting,
+    nothing trimmed) so that ``classify_lines`` can type and reject them;
+    ``row_id`` numbers the lines and ``file_name`` records their file.
+    """
+    schema = ", ".join(f"{name} string" for name in FIELDS)
+    raw = (spark.read.schema(schema).option("header", True).option("sep", ",").option("quote", "\u0000")
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("encoding", encoding).option("mode", "PERMISSIVE").csv(path))
+    return raw.select(
+        F.monotonically_increasing_id().alias("row_id"),
+        F.lit(league).cast("string").alias("league"),
+        F.input_file_name().alias("file_name"),
+        F.lit(None).cast("int").alias("line_number"),
+        *FIELDS,
+    )
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False) -> None:
     """Overwrite the folder ``path`` with comma-separated part files, each with a header row.
 

@@ -345,3 +345,19 @@ def test_auc_distributed_path_matches_window(spark, monkeypatch):
     monkeypatch.setattr(evaluation, "WINDOW_SCORES_MAX", 0)
     large = {r.g: r.auc for r in evaluation.auc_by_group(df, ["g"]).collect()}
     assert small.keys() == large.keys() and all(abs(small[k] - large[k]) < 1e-12 for k in small)
+
+
+def test_standings_files_round_trip(spark, tmp_path):
+    # made-up standings file with a blank line and a bad field
+    text = ("season,team_name,games_played,wins,draws,losses,goals_for,goals_against,points,xg,xga,ranking,top_6_label\n"
+            "2020/2021,Alpha FC,38,20,10,8,60,30,70,57,30.5,1,1\n"
+            ",,,,,,,,,,,,\n"
+            "2020/2021,Beta,38,n/a,10,8,60,30,70,57.1,30.5,2,1\n")
+    (tmp_path / "standings.csv").write_text(text, encoding="utf-8")
+    lines = standings_csv.read_standings_files(spark, str(tmp_path), league="L")
+    status = sorted(r.line_status for r in standings_csv.classify_lines(lines).collect())
+    assert status == ["accepted", "blank", "rejected"]
+    out = tmp_path / "out"
+    standings_csv.write_csv(standings_csv.accepted_lines(lines), str(out))
+    back = standings_csv.read_csv_inferred(spark, str(out)).collect()
+    assert len(back) == 1 and back[0].team_name == "Alpha FC" and back[0].xg == 57.0
