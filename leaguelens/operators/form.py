@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leaguelens.operators.sequences import with_previous_rows
+
 
 def last_n_form(matches: DataFrame, n: int = 5) -> DataFrame:
     """For every team-match: games, points, goals and results of the previous ``n`` matches.
@@ -14,14 +16,18 @@ def last_n_form(matches: DataFrame, n: int = 5) -> DataFrame:
     most recent first, with '?' for a missing result.
     """
     rows = matches.dropDuplicates()
-    w = (Window.partitionBy("league", "season", "team_name").orderBy("kickoff", "match_id")
-         .rowsBetween(-n, -1))
-    code = F.coalesce(F.upper("result"), F.lit("?"))
-    return rows.select(
+    previous = with_previous_rows(rows, ["league", "season", "team_name"], ["kickoff", "match_id"],
+                                  ["pts", "goals", "goals_against", "result"], n, "_form")
+    form = F.col("_form")
+
+    def total(field: str, zero):
+        return F.aggregate(form, zero, lambda acc, x: acc + F.coalesce(x[field], zero))
+
+    return previous.select(
         "league", "season", "team_name", "match_id", "kickoff",
-        F.count(F.lit(1)).over(w).cast("int").alias("form_games"),
-        F.coalesce(F.sum("pts").over(w), F.lit(0)).cast("bigint").alias("form_points"),
-        F.coalesce(F.sum("goals").over(w), F.lit(0.0)).alias("form_goals_for"),
-        F.coalesce(F.sum("goals_against").over(w), F.lit(0.0)).alias("form_goals_against"),
-        F.array_join(F.reverse(F.collect_list(code).over(w)), "").alias("form_text"),
+        F.size(form).cast("int").alias("form_games"),
+        total("pts", F.lit(0).cast("bigint")).alias("form_points"),
+        total("goals", F.lit(0.0)).alias("form_goals_for"),
+        total("goals_against", F.lit(0.0)).alias("form_goals_against"),
+        F.array_join(F.transform(form, lambda x: F.coalesce(F.upper(x["result"]), F.lit("?"))), "").alias("form_text"),
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leaguelens.operators.sequences import with_previous_value
+
 TEAM_SEASON = ["league", "season", "team_name"]
 
 
@@ -61,8 +63,8 @@ def with_previous_rank(table: DataFrame, key: list[str] | None = None,
                        out: str = "previous_season_rank") -> DataFrame:
     """The rank of the team's previous row present (even across missed seasons); 0 for the first."""
     key = key or ["league", "team_name"]
-    w = Window.partitionBy(*key).orderBy(order)
-    return table.withColumn(out, F.coalesce(F.lag(rank_col).over(w), F.lit(0)).cast("int"))
+    prev = with_previous_value(table, key, [order], rank_col, "_prev_rank")
+    return prev.withColumn(out, F.coalesce(F.col("_prev_rank"), F.lit(0)).cast("int")).drop("_prev_rank", "_has_previous")
 
 
 def top_n_history(matches: DataFrame, n: int = 6) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leaguelens.operators.sequences import with_previous_value
+
 TEAM_SEASON = ["league", "season", "team_name"]
 
 # The team model's 15 features, in model order.
@@ -77,13 +79,12 @@ def with_trend_features(df: DataFrame, baseline: str = "points_per_match") -> Da
     xg_difference is xG per match minus goals per match; defensive_rating adds
     tackles and interceptions.
     """
-    w = Window.partitionBy("league", "team_name").orderBy("season")
-    previous = F.lag(baseline).over(w)
-    return df.withColumns({
-        "xg_momentum": F.col("xg_per_match") - F.coalesce(previous, F.col("xg_per_match")),
+    with_prev = with_previous_value(df, ["league", "team_name"], ["season"], baseline, "_baseline")
+    return with_prev.withColumns({
+        "xg_momentum": F.col("xg_per_match") - F.coalesce(F.col("_baseline"), F.col("xg_per_match")),
         "xg_difference": F.col("xg_per_match") - F.col("goals_per_match"),
         "defensive_rating": F.col("avg_tackles") + F.col("avg_interceptions"),
-    })
+    }).drop("_baseline", "_has_previous")
 
 
 def final_position_labels(accepted_standings: DataFrame, n: int = 6) -> DataFrame:

@@ -361,3 +361,17 @@ def test_standings_files_round_trip(spark, tmp_path):
     standings_csv.write_csv(standings_csv.accepted_lines(lines), str(out))
     back = standings_csv.read_csv_inferred(spark, str(out)).collect()
     assert len(back) == 1 and back[0].team_name == "Alpha FC" and back[0].xg == 57.0
+
+
+def test_previous_rows_split_path_matches_window(spark):
+    from leaguelens.operators.sequences import with_previous_rows
+    rng = random.Random(9)
+    rows = [("hot" if rng.random() < 0.6 else rng.choice(["a", "b", "c"]), i, rng.randint(0, 9)) for i in range(600)]
+    df = spark.createDataFrame(rows, "g string, o int, v int").repartition(7)
+    window = {r.o: [p.v for p in r.previous] for r in with_previous_rows(df, ["g"], ["o"], ["v"], 5).collect()}
+    split = {r.o: [p.v for p in r.previous] for r in with_previous_rows(df, ["g"], ["o"], ["v"], 5, group_max=0).collect()}
+    want, seen = {}, {}
+    for g, o, v in sorted(rows, key=lambda r: r[1]):
+        want[o] = list(reversed(seen.get(g, [])[-5:]))
+        seen.setdefault(g, []).append(v)
+    assert window == want and split == want
