@@ -8,7 +8,7 @@ so pages are parsed inside the scan's generated code, one page per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaguelens.functions.columns import hex_unescape, parse_utc_timestamp, plain_decimal, season_label
@@ -70,10 +70,14 @@ def payload_status(pages: DataFrame) -> DataFrame:
 
 
 def chosen_page_ids(pages: DataFrame) -> DataFrame:
-    """Per (league, season): the latest fetch with a payload, lowest page_id on ties."""
-    w = Window.partitionBy("league", "season").orderBy(F.col("fetched_at").desc(), F.col("page_id"))
+    """Per (league, season): the latest fetch with a payload, lowest page_id on ties.
+
+    An aggregate (combined map-side), so many fetches of one league-season
+    never meet in one task.
+    """
+    pick = F.max_by("page_id", F.struct(F.col("fetched_at"), -F.col("page_id")))
     return (payload_status(pages).where("has_payload")
-            .withColumn("_pick", F.row_number().over(w)).where("_pick = 1").select("page_id"))
+            .groupBy("league", "season").agg(pick.alias("page_id")).select("page_id"))
 
 
 def chosen_pages(pages: DataFrame) -> DataFrame:
@@ -89,10 +93,13 @@ def chosen_pages(pages: DataFrame) -> DataFrame:
 def payload_failures(pages: DataFrame) -> DataFrame:
     """Fetches without a team payload, and whether another fetch of the league-season has one."""
     status = payload_status(pages)
-    w = Window.partitionBy("league", "season")
-    covered = F.max(F.col("has_payload").cast("int")).over(w) == 1
-    return (status.withColumn("covered", covered).where(~F.col("has_payload"))
-            .select("page_id", "league", "season", "fetched_at", "http_status", "covered"))
+    with_payload = broadcast_if_small(status.where("has_payload").select("league", "season").distinct()
+                                      .withColumn("covered", F.lit(True)))
+    failed = status.where(~F.col("has_payload"))
+    same = failed["league"].eqNullSafe(with_payload["league"]) & failed["season"].eqNullSafe(with_payload["season"])
+    return failed.join(with_payload, same, "left").select(
+        failed["page_id"], failed["league"], failed["season"], failed["fetched_at"], failed["http_status"],
+        F.coalesce(with_payload["covered"], F.lit(False)).alias("covered"))
 
 
 def team_matches_from_pages(chosen: DataFrame) -> DataFrame:

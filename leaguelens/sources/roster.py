@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaguelens.functions.columns import name_key
+from leaguelens.operators.joins import broadcast_if_small
 
 DEFAULT_POSITION = "Midfielder"
 
 
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     """Per league, the snapshot with the latest fetched_at (highest snapshot_id on ties)."""
-    w = Window.partitionBy("league").orderBy(F.col("fetched_at").desc(), F.col("snapshot_id").desc())
-    return snapshots.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick")
+    latest = snapshots.groupBy("league").agg(
+        F.max_by("snapshot_id", F.struct("fetched_at", "snapshot_id")).alias("snapshot_id"))
+    return snapshots.join(broadcast_if_small(latest.select("snapshot_id")), "snapshot_id", "left_semi")
 
 
 def roster_positions(snapshots: DataFrame) -> DataFrame:
