@@ -151,3 +151,35 @@ STANDINGS_CSV_VALIDATE_SQL = (
     + " OR ".join(_bad_sql(c) for c in _INTS + _DECS)
     + ")"
 )
+
+_TRAINING_FEATURES = (
+    "avg_xg, avg_goals, total_assists, squad_depth, avg_pass_accuracy, avg_tackles, avg_interceptions, "
+    "xg_per_match, goals_per_match, avg_possession, win_ratio, points_per_match, xg_momentum, xg_difference, "
+    "defensive_rating"
+)
+
+TEAM_TRAINING_TABLE_SQL = f"""
+WITH squads AS ({SQUAD_STATS_SQL}),
+games AS ({MATCH_STATS_SQL}),
+accepted AS ({STANDINGS_CSV_VALIDATE_SQL}),
+labels AS (SELECT league, season, team_name,
+                  (CASE WHEN min(ranking) <= 6 THEN 1 ELSE 0 END)::INT AS label
+           FROM accepted GROUP BY league, season, team_name),
+joined AS (
+  SELECT s.*, g.xg_per_match, g.goals_per_match, g.avg_possession, g.win_ratio, g.points_per_match
+  FROM squads s LEFT JOIN games g USING (league, season, team_name)),
+trend AS (
+  SELECT *, xg_per_match - coalesce(lag(points_per_match) OVER (PARTITION BY league, team_name ORDER BY season),
+                                    xg_per_match) AS xg_momentum,
+         xg_per_match - goals_per_match AS xg_difference,
+         avg_tackles + avg_interceptions AS defensive_rating
+  FROM joined)
+SELECT t.league, t.season, t.team_name,
+       coalesce(avg_xg, 0) AS avg_xg, coalesce(avg_goals, 0) AS avg_goals,
+       coalesce(total_assists, 0)::BIGINT AS total_assists, coalesce(squad_depth, 11)::BIGINT AS squad_depth,
+       avg_pass_accuracy, avg_tackles, avg_interceptions, xg_per_match, goals_per_match, avg_possession,
+       coalesce(win_ratio, 0) AS win_ratio, points_per_match, xg_momentum,
+       coalesce(xg_difference, 0) AS xg_difference, coalesce(defensive_rating, 0) AS defensive_rating,
+       l.label
+FROM trend t LEFT JOIN labels l USING (league, season, team_name)
+"""

@@ -236,3 +236,127 @@ FROM (SELECT DISTINCT * FROM team_matches)
 WINDOW w AS (PARTITION BY league, season, team_name ORDER BY kickoff, match_id
              ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
 """
+
+
+def _accepted_sql() -> str:
+    from leaguelens.plans.league_tables import STANDINGS_CSV_VALIDATE_SQL
+    return STANDINGS_CSV_VALIDATE_SQL
+
+
+def _season_table_sql() -> str:
+    from leaguelens.plans.league_tables import SEASON_TABLE_SQL
+    return SEASON_TABLE_SQL
+
+
+_FIRSTS_SQL = f"""
+SELECT *, (row_number() OVER (ORDER BY first_season NULLS FIRST, first_ranking NULLS FIRST,
+                                       key NULLS FIRST, league NULLS FIRST))::INT AS team_id
+FROM (SELECT league, lower(team_name) AS key, team_name, season AS first_season, ranking AS first_ranking
+      FROM (SELECT *, row_number() OVER (PARTITION BY league, lower(team_name)
+                                        ORDER BY season NULLS FIRST, ranking NULLS FIRST, team_name NULLS FIRST,
+                                                 row_id) AS n
+            FROM ({_accepted_sql()}))
+      WHERE n = 1)
+"""
+
+TEAM_DIMENSION_SQL = f"""
+SELECT f.team_id, f.league, f.team_name, f.first_season, s.seasons
+FROM ({_FIRSTS_SQL}) f
+JOIN (SELECT league, lower(team_name) AS key, count(DISTINCT season)::BIGINT AS seasons
+      FROM ({_accepted_sql()}) GROUP BY ALL) s
+  ON f.league IS NOT DISTINCT FROM s.league AND f.key IS NOT DISTINCT FROM s.key
+"""
+
+STANDINGS_INDEX_EXPORT_SQL = f"""
+SELECT a.row_id, f.team_id, a.league, a.season, a.team_name, games_played, wins, draws, losses, goals_for,
+       goals_against, points, xg, xga, ranking, top_6_label,
+       wins::DOUBLE / nullif(games_played, 0) * 100 AS win_percentage,
+       losses::DOUBLE / nullif(games_played, 0) * 100 AS loss_percentage,
+       points::DOUBLE / nullif(games_played, 0) AS points_per_game,
+       goals_for::DOUBLE / nullif(games_played, 0) AS goals_for_per_game,
+       goals_against::DOUBLE / nullif(games_played, 0) AS goals_against_per_game,
+       goals_for::DOUBLE / nullif(goals_against, 0) AS attack_defense_ratio,
+       goals_for - xg AS shooting_efficiency, goals_against - xga AS defensive_efficiency,
+       CASE WHEN row_number() OVER w = 1 THEN 0 ELSE lag(ranking) OVER w END::INT AS previous_season_rank
+FROM ({_accepted_sql()}) a
+JOIN ({_FIRSTS_SQL}) f ON a.league IS NOT DISTINCT FROM f.league AND lower(a.team_name) IS NOT DISTINCT FROM f.key
+WINDOW w AS (PARTITION BY f.team_id ORDER BY a.season NULLS FIRST, a.ranking NULLS FIRST, a.team_name NULLS FIRST,
+             a.row_id)
+"""
+
+STANDINGS_INVARIANT_CHECK_SQL = f"""
+WITH a AS (SELECT *, row_number() OVER (PARTITION BY league, season, lower(team_name) ORDER BY row_id) = 1 AS primary_row
+           FROM ({_accepted_sql()})),
+p AS (SELECT *, CASE WHEN points IS NOT NULL THEN
+                  1 + (SELECT count(*) FROM a b WHERE b.primary_row AND b.league IS NOT DISTINCT FROM a.league
+                       AND b.season IS NOT DISTINCT FROM a.season AND b.points > a.points) END AS expected_rank
+      FROM a WHERE primary_row)
+SELECT league, season, row_id, team_name, 'duplicate' AS rule FROM a WHERE NOT primary_row
+UNION ALL SELECT league, season, row_id, team_name, 'games' FROM p WHERE wins + draws + losses <> games_played
+UNION ALL SELECT league, season, row_id, team_name, 'points' FROM p WHERE points <> 3 * wins + draws
+UNION ALL SELECT league, season, row_id, team_name, 'ranking' FROM p WHERE ranking <> expected_rank
+UNION ALL SELECT league, season, row_id, team_name, 'label' FROM p
+  WHERE top_6_label <> CASE WHEN ranking <= 6 THEN 1 ELSE 0 END
+UNION ALL SELECT league, season, NULL::BIGINT, NULL::VARCHAR, 'balance' FROM p GROUP BY league, season
+  HAVING sum(goals_for) <> sum(goals_against)
+"""
+
+_OUTCOMES_SQL = f"""
+(SELECT f.*, t.top_6_label AS outcome FROM {_LATEST_RUN_ROWS_SQL} f
+ JOIN ({_season_table_sql()}) t USING (league, season, team_name))
+"""
+
+FORECAST_SUMMARY_SQL = f"""
+SELECT (SELECT count(*) FROM team_forecasts)::BIGINT AS total_predictions,
+       (SELECT count(DISTINCT (league, team_name)) FROM team_forecasts WHERE season = '{LIVE_SEASON}')::BIGINT
+         AS active_teams,
+       (SELECT max(scored_at) FROM team_forecasts) AS last_update,
+       (SELECT min(probability) FROM team_forecasts) AS min_probability,
+       (SELECT max(probability) FROM team_forecasts) AS max_probability,
+       (SELECT avg(CASE WHEN prediction = outcome THEN 1.0 ELSE 0.0 END) FROM {_OUTCOMES_SQL}) AS accuracy,
+       (SELECT count(*) FROM {_OUTCOMES_SQL})::BIGINT AS evaluated
+"""
+
+FORECAST_AUC_SQL = f"""
+WITH r AS (SELECT * FROM {_OUTCOMES_SQL} WHERE probability IS NOT NULL),
+g AS (SELECT league, probability, outcome FROM r UNION ALL SELECT NULL, probability, outcome FROM r)
+SELECT p.league,
+       CASE WHEN count(DISTINCT p.k) > 0 AND max(c.negatives) > 0 THEN
+         sum(CASE WHEN p.probability > n.probability THEN 1.0 WHEN p.probability = n.probability THEN 0.5 ELSE 0 END)
+         / (max(c.positives) * max(c.negatives)) END AS auc,
+       max(c.positives)::BIGINT AS positives, max(c.negatives)::BIGINT AS negatives
+FROM (SELECT *, row_number() OVER () AS k FROM g WHERE outcome = 1) p
+JOIN (SELECT * FROM g WHERE outcome = 0) n ON p.league IS NOT DISTINCT FROM n.league
+JOIN (SELECT league, count(*) FILTER (WHERE outcome = 1) AS positives, count(*) FILTER (WHERE outcome = 0) AS negatives
+      FROM g GROUP BY league) c ON p.league IS NOT DISTINCT FROM c.league
+GROUP BY p.league
+"""
+
+FORECAST_CLASS_METRICS_SQL = f"""
+WITH r AS (SELECT prediction, outcome FROM {_OUTCOMES_SQL}),
+n AS (SELECT count(*) AS n FROM r),
+c AS (SELECT k,
+             count(*) FILTER (WHERE prediction = k AND outcome = k) AS hit,
+             count(*) FILTER (WHERE prediction = k) AS pred,
+             count(*) FILTER (WHERE outcome = k) AS actual
+      FROM r, (VALUES (0), (1)) v(k) GROUP BY k)
+SELECT n.n::BIGINT AS evaluated,
+       CASE WHEN n.n > 0 THEN (SELECT count(*) FROM r WHERE prediction = outcome) / n.n END AS accuracy,
+       CASE WHEN n.n > 0 THEN sum(CASE WHEN pred > 0 THEN hit / pred ELSE 0 END * actual) / n.n END
+         AS weighted_precision,
+       CASE WHEN n.n > 0 THEN sum(CASE WHEN actual > 0 THEN hit / actual ELSE 0 END * actual) / n.n END
+         AS weighted_recall
+FROM c, n GROUP BY n.n
+"""
+
+LATENCY_P95_SQL = f"""
+WITH h AS ({LATENCY_HISTOGRAM_SQL}),
+b AS (SELECT *, coalesce(lag(upper) OVER (ORDER BY upper), 0) AS lower,
+             coalesce(lag(cumulative_count) OVER (ORDER BY upper), 0) AS prev, 0.95 * latency_count AS r FROM h),
+t AS (SELECT * FROM b WHERE cumulative_count >= r ORDER BY upper LIMIT 1)
+SELECT 0.95 AS quantile,
+       CASE WHEN (SELECT max(latency_count) FROM h) = 0 THEN NULL
+            WHEN t.upper = 'inf'::DOUBLE THEN 5.0
+            ELSE t.lower + (t.upper - t.lower) * (t.r - t.prev) / (t.cumulative_count - t.prev) END AS value
+FROM (SELECT 1) d LEFT JOIN t ON true
+"""

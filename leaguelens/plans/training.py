@@ -160,3 +160,54 @@ def model_reload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
             & (F.col("prediction_before") == F.col("prediction_after")))
     return both.select(*TEAM_KEY, "probability_before", "probability_after", "prediction_before",
                        "prediction_after", same.alias("same"))
+
+
+# Reference SQL (DuckDB) over the landed tables registered as views under their names.
+def _training_sql() -> str:
+    from leaguelens.plans.league_tables import TEAM_TRAINING_TABLE_SQL
+    return TEAM_TRAINING_TABLE_SQL
+
+
+_FEATURES_SQL = ", ".join(TEAM_FEATURES)
+
+TRAINING_SET_SUMMARY_SQL = f"""
+SELECT count(*)::BIGINT AS total_rows,
+       count(*) FILTER (WHERE label = 1)::BIGINT AS positives,
+       count(*) FILTER (WHERE label = 0)::BIGINT AS negatives,
+       count(*) FILTER (WHERE label IS NULL)::BIGINT AS unlabelled,
+       count(*) FILTER (WHERE {" OR ".join(f"{c} IS NULL" for c in TEAM_FEATURES)})::BIGINT AS incomplete_rows,
+       count(DISTINCT (league, season))::BIGINT AS seasons
+FROM ({_training_sql()})
+"""
+
+FEATURE_MEDIAN_FILL_SQL = f"""
+WITH t AS ({_training_sql()}),
+m AS (SELECT {", ".join(f"median({c}::DOUBLE) AS m_{c}" for c in TEAM_FEATURES)} FROM t)
+SELECT league, season, team_name, {", ".join(f"coalesce({c}::DOUBLE, m_{c}) AS {c}" for c in TEAM_FEATURES)}, label
+FROM t, m
+"""
+
+STANDARDIZED_FEATURES_SQL = f"""
+WITH k AS (SELECT * FROM ({_training_sql()}) WHERE label IS NOT NULL
+           AND {" AND ".join(f"{c} IS NOT NULL AND NOT isnan({c}::DOUBLE)" for c in TEAM_FEATURES)}),
+s AS (SELECT {", ".join(f"avg({c}::DOUBLE) AS a_{c}, stddev_samp({c}::DOUBLE) AS s_{c}" for c in TEAM_FEATURES)}
+      FROM k)
+SELECT league, season, team_name,
+       {", ".join(f"CASE WHEN s_{c} IS NULL OR s_{c} = 0 THEN 0.0 ELSE ({c} - a_{c}) / s_{c} END AS {c}"
+                  for c in TEAM_FEATURES)}, label
+FROM k, s
+"""
+
+CLASS_BALANCE_WEIGHTS_SQL = f"""
+WITH t AS (SELECT league, season, team_name, label FROM ({_training_sql()}) WHERE label IS NOT NULL),
+c AS (SELECT label, count(*) AS n_c FROM t GROUP BY label),
+n AS (SELECT sum(n_c) AS n, count(*) AS k FROM c)
+SELECT league, season, team_name, label, n / (k * n_c) AS weight FROM t JOIN c USING (label), n
+"""
+
+TEAM_PROFILE_SQL = f"""
+SELECT league, team_name, arg_max(season, season) AS season,
+       round_even(arg_max(avg_xg, season), 2) AS avg_xg, round_even(arg_max(avg_goals, season), 2) AS avg_goals,
+       round_even(arg_max(win_ratio, season), 2) AS win_ratio, arg_max(squad_depth, season) AS squad_depth
+FROM ({_training_sql()}) GROUP BY league, team_name
+"""
