@@ -284,3 +284,131 @@ def next_season_top6_forecast(spark: SparkSession, data_dir: str, n: int = 6) ->
         confidence_text(F.col("probability")).alias("confidence"),
     )
     return write_and_reload(forecast, ws.table("next_season_forecast"))
+
+
+# Reference SQL (DuckDB) over the landed tables registered as views under their names.
+def _event_time_sql(text: str) -> str:
+    from leaguelens.plans.match_events import event_time_sql
+    return event_time_sql(text)
+
+
+def _decode_sql(text: str) -> str:
+    return f"url_decode(regexp_replace(replace({text}, '%', '%25'), '\\\\x([0-9A-Fa-f]{{2}})', '%\\1', 'g'))"
+
+
+_PAGES_SQL = f"""
+(SELECT *, coalesce(json_valid(team_text) AND json_type(team_text) = 'OBJECT', false) AS has_payload
+ FROM (SELECT *, {_decode_sql("nullif(regexp_extract(list_filter(scripts, lambda s: s LIKE '%teamsData%')[1], "
+                               "'(?s)JSON\\.parse\\(''(.*?)''\\)', 1), '')")} AS team_text,
+              {_decode_sql("nullif(regexp_extract(scripts[4], '(?s)\\(''(.*?)''\\);', 1), '')")} AS player_text
+       FROM (SELECT *, regexp_extract_all(html, '(?s)<script[^>]*>(.*?)</script>', 1) AS scripts
+             FROM season_pages)))
+"""
+
+_CHOSEN_SQL = f"""
+(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY league, season ORDER BY fetched_at DESC, page_id) AS n
+                FROM {_PAGES_SQL} WHERE has_payload) WHERE n = 1)
+"""
+
+PAGE_PAYLOAD_FAILURES_SQL = f"""
+WITH p AS (SELECT page_id, league, season, fetched_at, http_status, has_payload FROM {_PAGES_SQL})
+SELECT page_id, league, season, fetched_at, http_status,
+       EXISTS (SELECT 1 FROM p q WHERE q.has_payload AND q.league = p.league AND q.season = p.season) AS covered
+FROM p WHERE NOT has_payload
+"""
+
+PAGE_TEAM_MATCHES_SQL = f"""
+SELECT c.league, c.season::VARCHAR || '/' || (c.season + 1)::VARCHAR AS season, t.key AS team_id,
+       t.value ->> '$.title' AS team_name, (h.key::INT + 1)::INT AS match_no, h.value ->> '$.h_a' AS side,
+       upper(h.value ->> '$.result') AS result, (h.value ->> '$.scored')::INT AS scored,
+       (h.value ->> '$.missed')::INT AS missed, (h.value ->> '$.pts')::INT AS pts,
+       (h.value ->> '$.xG')::DOUBLE AS xg, (h.value ->> '$.xGA')::DOUBLE AS xga,
+       {_event_time_sql("(h.value ->> '$.date')")} AS match_date
+FROM {_CHOSEN_SQL} c, json_each(c.team_text) t, json_each(t.value -> '$.history') h
+"""
+
+
+def _plain_number_sql(field: str) -> str:
+    return (f"CASE WHEN regexp_full_match(p.value ->> '$.{field}', '-?[0-9]+(\\.[0-9]+)?') "
+            f"THEN (p.value ->> '$.{field}')::DOUBLE END")
+
+
+PAGE_PLAYER_LIST_SQL = f"""
+SELECT c.league, c.season::VARCHAR || '/' || (c.season + 1)::VARCHAR AS season, (p.key::INT + 1)::INT AS list_pos,
+       p.value ->> '$.id' AS player_id, p.value ->> '$.player_name' AS player_name,
+       p.value ->> '$.team_title' AS team_title, p.value ->> '$.position' AS position,
+       {", ".join(f"{_plain_number_sql(src)} AS {name}" for src, name in page_source.PLAYER_NUMBERS)}
+FROM {_CHOSEN_SQL} c, json_each(c.player_text) p
+WHERE json_valid(c.player_text) AND json_type(c.player_text) = 'ARRAY'
+"""
+
+SEASON_LEADING_PLAYERS_SQL = f"SELECT * FROM ({PAGE_PLAYER_LIST_SQL}) WHERE list_pos <= {LEADING_PLAYERS}"
+
+ROSTER_POSITIONS_SQL = """
+WITH latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY league
+                                                            ORDER BY fetched_at DESC, snapshot_id DESC) AS n
+                               FROM roster_snapshots) WHERE n = 1),
+e AS (SELECT league, element_types, unnest(elements) AS e, unnest(range(1, len(elements) + 1)) AS ordinal
+      FROM latest)
+SELECT league, ordinal::INT AS ordinal, e.first_name, e.second_name,
+       lower(e.first_name || ' ' || e.second_name) AS name_key, e.element_type,
+       coalesce(list_filter(element_types, lambda t: t.id = e.element_type)[1].singular_name, 'Midfielder') AS position,
+       e.penalties_order
+FROM e
+"""
+
+PAGE_SEASON_TABLE_SQL = f"""
+SELECT *, (CASE WHEN ranking <= 6 THEN 1 ELSE 0 END)::INT AS top_6_label
+FROM (SELECT *, (rank() OVER (PARTITION BY league, season ORDER BY points DESC))::INT AS ranking
+      FROM (SELECT league, season, team_id, any_value(team_name) AS team_name, count(*)::BIGINT AS games_played,
+                   count(*) FILTER (WHERE result = 'W')::BIGINT AS wins,
+                   count(*) FILTER (WHERE result = 'D')::BIGINT AS draws,
+                   count(*) FILTER (WHERE result = 'L')::BIGINT AS losses,
+                   sum(scored)::BIGINT AS goals_for, sum(missed)::BIGINT AS goals_against,
+                   sum(pts)::BIGINT AS points, round_even(sum(xg), 1) AS xg, round_even(sum(xga), 1) AS xga
+            FROM ({PAGE_TEAM_MATCHES_SQL}) GROUP BY league, season, team_id))
+"""
+
+TEAM_EFFICIENCY_FEATURES_SQL = f"""
+SELECT *, goals_for - goals_against AS goal_difference, xg - xga AS xg_balance,
+       wins / (CASE WHEN games_played = 0 THEN 1 ELSE games_played END) AS win_ratio,
+       goals_for / (CASE WHEN xg = 0 THEN 1 ELSE xg END) AS goal_efficiency,
+       goals_against / (CASE WHEN xga = 0 THEN 1 ELSE xga END) AS defensive_leakiness,
+       goals_for - xg AS attack_overperformance, xga - goals_against AS defense_overperformance
+FROM ({PAGE_SEASON_TABLE_SQL})
+"""
+
+PLAYER_POSITION_ENRICH_SQL = f"""
+WITH r AS ({ROSTER_POSITIONS_SQL}),
+flags AS (SELECT league, name_key, arg_max(position, ordinal) AS position,
+                 arg_min(CASE WHEN penalties_order > 0 THEN 1 ELSE 0 END, ordinal) AS penalty_first,
+                 max(CASE WHEN penalties_order > 0 THEN 1 ELSE 0 END) AS penalty_any
+          FROM r WHERE name_key IS NOT NULL GROUP BY league, name_key)
+SELECT p.league, p.season, p.list_pos, p.player_name, coalesce(f.position, 'Midfielder') AS position,
+       coalesce(f.penalty_first, 0)::INT AS penalty_first, coalesce(f.penalty_any, 0)::INT AS penalty_any
+FROM ({PAGE_PLAYER_LIST_SQL}) p LEFT JOIN flags f ON f.league = p.league AND f.name_key = lower(p.player_name)
+"""
+
+ELIGIBLE_PLAYERS_SQL = f"""
+SELECT l.league, l.season, l.list_pos, l.player_name, l.team_title, e.position, e.penalty_first,
+       {", ".join(f"l.{c}" for c in ops.NUMBERS)}
+FROM ({SEASON_LEADING_PLAYERS_SQL}) l JOIN ({PLAYER_POSITION_ENRICH_SQL}) e USING (league, season, list_pos)
+WHERE e.position IN ('Forward', 'Midfielder') AND l.minutes > {TRAINING_MINUTES}
+  AND l.player_name IS NOT NULL AND l.team_title IS NOT NULL AND e.position IS NOT NULL
+"""
+
+PLAYER_RATE_FEATURES_SQL = f"""
+SELECT *, {", ".join(f"{num} / (CASE WHEN games = 0 THEN 1 ELSE games END) AS {name}" for name, num in ops.PER_GAME)},
+       goals / (CASE WHEN shots = 0 THEN 1 ELSE shots END) AS shot_conversion, goals - xg AS xg_overperformance
+FROM ({ELIGIBLE_PLAYERS_SQL})
+"""
+
+PLAYER_TEAM_JOIN_SQL = f"""
+SELECT p.league, p.season, p.list_pos, p.player_name, t.team_name, p.position, p.penalty_first,
+       p.minutes, p.games, p.goals, p.assists, p.xg AS xg_player, p.xa, p.shots, p.key_passes, p.npg, p.npxg,
+       {", ".join(f"p.{c}" for c in ops.RATES)},
+       t.games_played, t.wins, t.draws, t.losses, t.goals_for, t.goals_against, t.points, t.xg AS xg_team, t.xga,
+       t.ranking, t.top_6_label, {", ".join(f"t.{c}" for c in ops.TEAM_EFFICIENCY)}
+FROM ({PLAYER_RATE_FEATURES_SQL}) p
+JOIN ({TEAM_EFFICIENCY_FEATURES_SQL}) t ON p.league = t.league AND p.season = t.season AND p.team_title = t.team_name
+"""

@@ -360,3 +360,9 @@ SELECT 0.95 AS quantile,
             ELSE t.lower + (t.upper - t.lower) * (t.r - t.prev) / (t.cumulative_count - t.prev) END AS value
 FROM (SELECT 1) d LEFT JOIN t ON true
 """
+
+MATCH_PLAYER_INGEST_SQL = """
+SELECT 'team_matches' AS source, count(*)::BIGINT AS rows_read, count(*)::BIGINT AS rows_written FROM team_matches
+UNION ALL
+SELECT 'player_seasons', count(*)::BIGINT, count(*)::BIGINT FROM player_seasons
+"""
