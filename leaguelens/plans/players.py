@@ -412,3 +412,53 @@ SELECT p.league, p.season, p.list_pos, p.player_name, t.team_name, p.position, p
 FROM ({PLAYER_RATE_FEATURES_SQL}) p
 JOIN ({TEAM_EFFICIENCY_FEATURES_SQL}) t ON p.league = t.league AND p.season = t.season AND p.team_title = t.team_name
 """
+
+
+def _eligible_sql(min_minutes: float, penalty: str) -> str:
+    return f"""
+SELECT l.league, l.season, l.list_pos, l.player_name, l.team_title, e.position, e.{penalty} AS penalty_taker,
+       e.penalty_first, {", ".join(f"l.{c}" for c in ops.NUMBERS)}
+FROM ({SEASON_LEADING_PLAYERS_SQL}) l JOIN ({PLAYER_POSITION_ENRICH_SQL}) e USING (league, season, list_pos)
+WHERE e.position IN ('Forward', 'Midfielder') AND l.minutes > {min_minutes}
+  AND l.player_name IS NOT NULL AND l.team_title IS NOT NULL AND e.position IS NOT NULL
+"""
+
+
+def _joined_sql(min_minutes: float, penalty: str, season_filter: str) -> str:
+    rated = (f"SELECT *, {', '.join(f'{num} / (CASE WHEN games = 0 THEN 1 ELSE games END) AS {name}' for name, num in ops.PER_GAME)}, "
+             f"goals / (CASE WHEN shots = 0 THEN 1 ELSE shots END) AS shot_conversion, goals - xg AS xg_overperformance "
+             f"FROM ({_eligible_sql(min_minutes, penalty)}) WHERE {season_filter}")
+    return f"""
+SELECT p.league, p.season, p.list_pos, p.player_name, t.team_name, p.position, p.penalty_taker,
+       p.minutes, p.games, p.xg AS xg_player, p.xa, p.shots, p.key_passes, p.npg, p.npxg,
+       {", ".join(f"p.{c}" for c in ops.RATES)}, t.xg AS xg_team, t.xga, t.top_6_label,
+       {", ".join(f"t.{c}" for c in ops.TEAM_EFFICIENCY)}
+FROM ({rated}) p
+JOIN ({TEAM_EFFICIENCY_FEATURES_SQL}) t ON p.league = t.league AND p.season = t.season AND p.team_title = t.team_name
+"""
+
+
+_CODES_SQL = f"""
+SELECT position, (row_number() OVER (ORDER BY position) - 1)::INT AS code
+FROM (SELECT DISTINCT position FROM ({PLAYER_TEAM_JOIN_SQL}) WHERE season < '{LIVE_SEASON}' AND position IS NOT NULL)
+"""
+
+POSITION_ENCODING_SQL = f"""
+SELECT j.league, j.season, j.list_pos, j.position, coalesce(c.code, 0)::INT AS position_encoded
+FROM ({PLAYER_TEAM_JOIN_SQL}) j LEFT JOIN ({_CODES_SQL}) c USING (position)
+"""
+
+
+def _matrix_sql(min_minutes: float, penalty: str, season_filter: str, keep: list[str], label: bool) -> str:
+    rows = (f"SELECT j.*, coalesce(c.code, 0)::DOUBLE AS position_encoded FROM ({_joined_sql(min_minutes, penalty, season_filter)}) j "
+            f"LEFT JOIN ({_CODES_SQL}) c USING (position)")
+    feats = ", ".join(f"coalesce({c}::DOUBLE, m_{c}) AS {c}" for c in PLAYER_FEATURES)
+    medians = ", ".join(f"median({c}::DOUBLE) AS m_{c}" for c in PLAYER_FEATURES)
+    tail = ", top_6_label::INT AS label" if label else ""
+    return f"WITH r AS ({rows}), m AS (SELECT {medians} FROM r) SELECT {', '.join(keep)}, {feats}{tail} FROM r, m"
+
+
+PLAYER_FEATURE_MATRIX_SQL = _matrix_sql(TRAINING_MINUTES, "penalty_first", f"season < '{LIVE_SEASON}'",
+                                        PLAYER_KEY, label=True)
+LIVE_SCORING_MATRIX_SQL = _matrix_sql(SCORING_MINUTES, "penalty_any", f"season = '{LIVE_SEASON}'",
+                                      PLAYER_KEY + ["team_name", "player_name"], label=False)
