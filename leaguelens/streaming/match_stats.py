@@ -42,25 +42,43 @@ def _fanout(table_path: str, messages_path: str | None, preview: bool):
     return write
 
 
+def _start(writer, available_now: bool, state_partitions: int | None, spark) -> StreamingQuery:
+    """Start ``writer``; ``state_partitions`` sizes the state store on the first start only.
+
+    The number of state partitions is fixed by the first start and kept in the
+    checkpoint; later restarts reuse it whatever the session setting.
+    """
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def start_append(stream: DataFrame, table_path: str, messages_path: str | None, checkpoint: str,
-                 available_now: bool = True, preview: bool = False) -> StreamingQuery:
+                 available_now: bool = True, preview: bool = False,
+                 state_partitions: int | None = None) -> StreamingQuery:
     """Append final window rows to a table and publish them as JSON messages (one pass per batch)."""
     writer = (windowed(stream).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_fanout(table_path, messages_path, preview)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(writer, available_now, state_partitions, stream.sparkSession)
 
 
-def start_upsert(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_upsert(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True,
+                 state_partitions: int | None = None) -> StreamingQuery:
     """Merge every changed window-team row into a table keyed by (window_start, team_name)."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert.write_batch(batch.select(*events.WINDOW_STATS_COLUMNS), table_path, batch_id)
 
     writer = (windowed(stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(merge))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(writer, available_now, state_partitions, stream.sparkSession)
 
 
 def read_appended(spark, table_path: str) -> DataFrame:
