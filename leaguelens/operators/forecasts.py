@@ -106,3 +106,18 @@ def auc_report(forecasts: DataFrame, tables: DataFrame) -> DataFrame:
 def class_report(forecasts: DataFrame, tables: DataFrame) -> DataFrame:
     """Accuracy, weighted precision and weighted recall of forecast classes against outcomes."""
     return class_metrics(with_outcomes(forecasts, tables), "prediction", "outcome")
+
+
+def rollup_to_teams(player_scores: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """Per team: the greatest predicted class and the greatest probability, each taken on its own."""
+    key = key or ["league", "team_name"]
+    return player_scores.groupBy(*key).agg(F.max("prediction").alias("prediction"),
+                                           F.max("probability").alias("probability"))
+
+
+def rank_positive_teams(teams: DataFrame, n: int = 6, group: list[str] | None = None) -> DataFrame:
+    """Teams predicted positive, numbered 1.. by probability (team name breaks ties), at most n per group."""
+    group = group or ["league"]
+    w = Window.partitionBy(*group).orderBy(F.col("probability").desc(), F.col("team_name"))
+    ranked = teams.where(F.col("prediction") == 1).withColumn("predicted_rank", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("predicted_rank") <= n)

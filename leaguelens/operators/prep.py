@@ -114,6 +114,20 @@ def split_fraction(key: list[str], seed: int = 42):
     return F.pmod(h, F.lit(1 << 30)) / float(1 << 30)
 
 
+def random_split(df: DataFrame, train_fraction: float = 0.8, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Spark's seeded random split; the rows drawn depend on the input's partitioning.
+
+    ``with_split`` gives a split fixed by each row's key instead.
+    """
+    train, test = df.randomSplit([train_fraction, 1 - train_fraction], seed=seed)
+    return train, test
+
+
+def drop_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Remove outcome and identity columns that must not reach a model; absent names are ignored."""
+    return df.drop(*[c for c in cols if c in df.columns])
+
+
 def with_split(df: DataFrame, key: list[str], test_fraction: float = 0.2, seed: int = 42,
                out: str = "split") -> DataFrame:
     """'train' or 'test' from a seeded hash of the key: independent of order and partitioning."""

@@ -20,14 +20,15 @@ def request_counts(log: DataFrame) -> DataFrame:
     return log.groupBy(_endpoint(), "status").agg(F.count(F.lit(1)).alias("requests"))
 
 
-def latency_histogram(log: DataFrame, bounds=None) -> DataFrame:
+def latency_histogram(log: DataFrame, bounds=None, value: str = "latency_seconds") -> DataFrame:
     """Cumulative counts at each bound and +Inf, with the total count and sum.
 
     One pass: a single aggregate with one conditional count per bound, then
-    unpivoted to one row per bound.
+    unpivoted to one row per bound. ``value`` names the duration column, so
+    job run times can be bucketed the same way as request latencies.
     """
     bounds = bounds or LATENCY_BOUNDS
-    lat = F.col("latency_seconds")
+    lat = F.col(value)
     rows = log.where(lat.isNotNull())
     aggs = [F.count_if(lat <= b).alias(f"b{i}") for i, (_, b) in enumerate(bounds)]
     one = rows.agg(*aggs, F.count(F.lit(1)).alias("latency_count"),

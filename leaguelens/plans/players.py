@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from leaguelens.functions.columns import confidence_text, season_label, season_start_year
 from leaguelens.models import forest
+from leaguelens.operators import forecasts
 from leaguelens.operators import players as ops
 from leaguelens.operators import prep
 from leaguelens.session import Workspace, prepare
@@ -272,12 +273,8 @@ def next_season_top6_forecast(spark: SparkSession, data_dir: str, n: int = 6) ->
     ws = Workspace.for_session(spark, data_dir)
     _, model = _fit_player_forest(d, ws, forest.PLAYER_FOREST)
     scores = forest.score(model, d.scoring_matrix, ["league", "team_name"])
-    teams = scores.groupBy("league", "team_name").agg(
-        F.max("prediction").alias("prediction"), F.max("probability").alias("probability"))
-    w = Window.partitionBy("league").orderBy(
-        F.col("probability").desc(), F.col("team_name"))
-    ranked = teams.where(F.col("prediction") == 1).withColumn("predicted_rank", F.row_number().over(w).cast("int"))
-    forecast = ranked.where(F.col("predicted_rank") <= n).select(
+    ranked = forecasts.rank_positive_teams(forecasts.rollup_to_teams(scores), n)
+    forecast = ranked.select(
         "league",
         season_label(season_start_year(F.lit(d.live_season)), offset=1).alias("season"),
         "predicted_rank", "team_name", "probability",

@@ -30,3 +30,8 @@ def write_and_reload(df: DataFrame, path: str, fmt: str = "parquet") -> DataFram
     """
     write_table(df, path, "overwrite", fmt)
     return read_stored(df.sparkSession, path, fmt)
+
+
+def read_many(spark: SparkSession, paths: list[str], fmt: str = "parquet") -> DataFrame:
+    """Read several stored batches (one per season, say) as one scan, keeping every row."""
+    return spark.read.format(fmt).load(paths)

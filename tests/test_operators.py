@@ -375,3 +375,20 @@ def test_previous_rows_split_path_matches_window(spark):
         want[o] = list(reversed(seen.get(g, [])[-5:]))
         seen.setdefault(g, []).append(v)
     assert window == want and split == want
+
+
+def test_team_rollup_and_ranking(spark):
+    scores = spark.createDataFrame([("L", "A", 0, 0.9), ("L", "A", 1, 0.6), ("L", "B", 1, 0.7), ("L", "C", 0, 0.95),
+                                    ("L", "D", 1, 0.7), ("M", "E", 0, 0.1)],
+                                   "league string, team_name string, prediction int, probability double")
+    teams = {r.team_name: (r.prediction, r.probability) for r in forecasts.rollup_to_teams(scores).collect()}
+    assert teams["A"] == (1, 0.9) and teams["C"] == (0, 0.95)
+    ranked = forecasts.rank_positive_teams(forecasts.rollup_to_teams(scores), n=2).orderBy("predicted_rank").collect()
+    assert [(r.team_name, r.predicted_rank) for r in ranked] == [("A", 1), ("B", 2)]
+
+
+def test_drop_columns_and_random_split(spark):
+    df = spark.range(200).withColumn("points", F.lit(1))
+    assert prep.drop_columns(df, ["points", "absent"]).columns == ["id"]
+    train, test = prep.random_split(df)
+    assert train.count() + test.count() == 200 and train.join(test, "id").count() == 0
