@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leaguelens.operators import standings, team_features
@@ -10,6 +12,8 @@ from leaguelens.sources import standings_csv
 from leaguelens.sources.storage import write_and_reload, write_table
 from leaguelens.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 
 def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """League-table totals per team-season from the match results."""
@@ -62,6 +66,7 @@ def team_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     ws = Workspace.for_session(spark, data_dir)
     stored = write_and_reload(team_training_table_frame(spark, data_dir), ws.table("team_training"))
+    log.info("team training table: %d rows written to %s", stored.count(), ws.table("team_training"))
     return stored
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from leaguelens.sources import standings_csv
 from leaguelens.sources.storage import read_stored, write_table
 from leaguelens.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 LIVE_SEASON = "2025/2026"
 PAST_SEASON = "2023/2024"
 
@@ -154,6 +158,7 @@ def match_player_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         rows_read = df.count()
         write_table(df, ws.table(f"stored_{name}"))
         written = read_stored(spark, ws.table(f"stored_{name}")).count()
+        log.info("%s: %d rows read, %d rows stored", name, rows_read, written)
         report.append((name, int(rows_read), int(written)))
     return spark.createDataFrame(report, "source string, rows_read bigint, rows_written bigint")
 
