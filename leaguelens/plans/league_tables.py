@@ -70,7 +70,8 @@ def team_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
-# Reference SQL (DuckDB) over the landed tables registered as views under their names.
+# The same results stated in DuckDB SQL, over the landed tables registered as views under
+# their names; the tests compare each job with its statement.
 SEASON_STANDINGS_SQL = """
 SELECT league, season, team_name,
        count(*)::BIGINT AS games_played,

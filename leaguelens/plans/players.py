@@ -283,7 +283,8 @@ def next_season_top6_forecast(spark: SparkSession, data_dir: str, n: int = 6) ->
     return write_and_reload(forecast, ws.table("next_season_forecast"))
 
 
-# Reference SQL (DuckDB) over the landed tables registered as views under their names.
+# The same results stated in DuckDB SQL, over the landed tables registered as views under
+# their names; the tests compare each job with its statement.
 def _event_time_sql(text: str) -> str:
     from leaguelens.plans.match_events import event_time_sql
     return event_time_sql(text)

@@ -163,7 +163,8 @@ def match_player_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(report, "source string, rows_read bigint, rows_written bigint")
 
 
-# Reference SQL (DuckDB) over the landed tables registered as views under their names.
+# The same results stated in DuckDB SQL, over the landed tables registered as views under
+# their names; the tests compare each job with its statement.
 _LATEST_RUN_ROWS_SQL = """
 (SELECT f.* FROM team_forecasts f JOIN (
    SELECT league, season, arg_max(run_id, (last_at, run_id)) AS run_id

@@ -162,7 +162,8 @@ def model_reload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
                        "prediction_after", same.alias("same"))
 
 
-# Reference SQL (DuckDB) over the landed tables registered as views under their names.
+# The same results stated in DuckDB SQL, over the landed tables registered as views under
+# their names; the tests compare each job with its statement.
 def _training_sql() -> str:
     from leaguelens.plans.league_tables import TEAM_TRAINING_TABLE_SQL
     return TEAM_TRAINING_TABLE_SQL

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference query over the same parquet tables."""
+"""Comparing a Spark result with a DuckDB query over the same parquet tables."""
 
 from __future__ import annotations
 
