@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from leaguelens.functions.columns import parse_utc_timestamp
 from leaguelens.operators.joins import broadcast_if_small
+from leaguelens.operators.ranking import SINGLE_TASK_MAX_ROWS
 
 CONTENT = ["match_id", "team_name", "opponent", "xg", "goals", "possession", "shots", "shots_on_target",
            "timestamp"]
@@ -103,18 +104,25 @@ def _prior_max_scan(no_time: int):
     return scan
 
 
-def late_events(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+def late_events(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
+                single_task_max: int = SINGLE_TASK_MAX_ROWS) -> DataFrame:
     """Landings whose event time is behind the watermark when they arrive.
 
     The watermark before a row is the greatest event time of all rows that
     arrived before it (by arrival_ts, then msg_offset), less the delay. Rows
     are range-partitioned in arrival order and checkpointed; each partition's
     running maximum is computed in its own task, and the maxima of earlier
-    partitions (one row per partition) are added by a broadcast join.
+    partitions (one row per partition) are added by a broadcast join. An
+    input counted to be at most ``single_task_max`` rows is scanned by one
+    window instead.
     """
     rows = with_event_time(distinct_landings(events)).select(
         "msg_offset", "team_name", "match_id", "event_time", "arrival_ts",
-        F.coalesce(F.unix_micros("event_time"), F.lit(_NO_TIME)).alias("_t"))
+        F.coalesce(F.unix_micros("event_time"), F.lit(_NO_TIME)).alias("_t")).cache()
+    if rows.count() <= single_task_max:
+        before_row = Window.orderBy("arrival_ts", "msg_offset").rowsBetween(Window.unboundedPreceding, -1)
+        seen_small = F.coalesce(F.max("_t").over(before_row), F.lit(_NO_TIME))  # the input is proven small
+        return _flag_late(rows.withColumn("_seen", seen_small), delay_seconds)
     ordered = rows.repartitionByRange("arrival_ts", "msg_offset").sortWithinPartitions("arrival_ts", "msg_offset")
     ordered = ordered.withColumn("_part", F.spark_partition_id()).checkpoint()
     schema = ", ".join([
@@ -127,9 +135,13 @@ def late_events(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
     prefix = part_max.select("_part", F.coalesce(F.max("_pmax").over(before), F.lit(_NO_TIME)).alias("_before"))
     joined = within.join(broadcast_if_small(prefix), "_part")
-    seen = F.greatest("_prior", "_before")
+    return _flag_late(joined.withColumn("_seen", F.greatest("_prior", "_before")), delay_seconds)
+
+
+def _flag_late(rows: DataFrame, delay_seconds: int) -> DataFrame:
+    seen = F.col("_seen")
     watermark = F.when(seen != _NO_TIME, F.timestamp_micros(seen - delay_seconds * 1_000_000))
-    flagged = joined.withColumn("watermark", watermark).where(F.col("event_time") < F.col("watermark"))
+    flagged = rows.withColumn("watermark", watermark).where(F.col("event_time") < F.col("watermark"))
     return flagged.select(
         "msg_offset", "team_name", "match_id", "event_time", "arrival_ts", "watermark",
         ((F.unix_micros("watermark") - F.unix_micros("event_time")) / 1e6).alias("lateness_seconds"),

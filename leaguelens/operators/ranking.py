@@ -14,9 +14,23 @@ from pyspark.sql import functions as F
 from leaguelens.operators.joins import broadcast_if_small
 
 
+# Inputs proven (by a count) to hold at most this many rows are ordered in one task.
+SINGLE_TASK_MAX_ROWS = 200_000
+
+
 def with_global_row_number(df: DataFrame, order: list[Column | str], out: str = "row_number",
-                           num_partitions: int | None = None) -> DataFrame:
-    """Number rows 1..n in ``order`` (which should be a total order) without a single-task window."""
+                           num_partitions: int | None = None, single_task_max: int | None = None) -> DataFrame:
+    """Number rows 1..n in ``order`` (which should be a total order).
+
+    An input counted to be at most ``single_task_max`` rows is numbered by one
+    window; anything larger by the range-partitioned scheme, so no unbounded
+    input is ever ordered in one task.
+    """
+    limit = SINGLE_TASK_MAX_ROWS if single_task_max is None else single_task_max
+    df = df.cache()
+    if df.count() <= limit:
+        whole = Window.orderBy(*order)  # the input is proven small
+        return df.withColumn(out, F.row_number().over(whole).cast("long"))
     ordered = (df.repartitionByRange(num_partitions, *order) if num_partitions
                else df.repartitionByRange(*order)).sortWithinPartitions(*order)
     ordered = ordered.withColumns({

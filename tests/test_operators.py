@@ -183,7 +183,9 @@ def test_late_events_match_brute_force(spark):
     df = spark.createDataFrame(rows, "msg_offset bigint, topic_partition int, arrival_ts timestamp, match_id string, "
                                      "team_name string, opponent string, xg double, goals double, possession double, "
                                      "shots int, shots_on_target int, timestamp string")
-    got = {r.msg_offset: r.lateness_seconds for r in events.late_events(df.repartition(5)).collect()}
+    got = {r.msg_offset: r.lateness_seconds for r in events.late_events(df.repartition(5), single_task_max=0).collect()}
+    small = {r.msg_offset: r.lateness_seconds for r in events.late_events(df.repartition(5)).collect()}
+    assert small == got
     expected, seen = {}, None
     for r in rows:
         t = None if r[-1] == "N/A" else dt.datetime.strptime(r[-1], "%Y-%m-%d %H:%M:%S")
@@ -208,8 +210,10 @@ def test_dedup_counts_copies_and_keeps_first(spark):
 def test_global_row_number_matches_sort(spark):
     vals = [(random.Random(i).randint(0, 50), i) for i in range(300)]
     df = spark.createDataFrame(vals, "v int, k int").repartition(7)
-    got = [(r.v, r.k) for r in with_global_row_number(df, ["v", "k"], num_partitions=5).orderBy("row_number").collect()]
-    assert got == sorted(vals)
+    for limit in (0, 10_000):
+        numbered = with_global_row_number(df, ["v", "k"], num_partitions=5, single_task_max=limit)
+        got = [(r.v, r.k) for r in numbered.orderBy("row_number").collect()]
+        assert got == sorted(vals)
 
 
 def test_exact_medians_both_paths(spark):
