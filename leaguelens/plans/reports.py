@@ -144,7 +144,8 @@ def match_player_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store typed copies of the match and squad files (overwriting) and report row counts.
 
     Rows read are counted on the typed scan; rows written are counted from the
-    stored table after the write.
+    stored table after the write. Stored tables are partitioned by league and
+    season, so later jobs that filter on them read only those folders.
     """
     prepare(spark)
     ws = Workspace.for_session(spark, data_dir)
@@ -156,7 +157,7 @@ def match_player_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     report = []
     for name, df in sources.items():
         rows_read = df.count()
-        write_table(df, ws.table(f"stored_{name}"))
+        write_table(df, ws.table(f"stored_{name}"), partition_by=["league", "season"])
         written = read_stored(spark, ws.table(f"stored_{name}")).count()
         log.info("%s: %d rows read, %d rows stored", name, rows_read, written)
         report.append((name, int(rows_read), int(written)))
