@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leaguelens.functions.columns import confidence_text, percent_whole, top_label_text
 from leaguelens.models.evaluation import auc_by_group, class_metrics
-from leaguelens.operators.joins import broadcast_if_small
+from leaguelens.operators.joins import broadcast_if_small, with_single_row
 
 LEAGUE_SEASON = ["league", "season"]
 
@@ -92,7 +92,7 @@ def summary(forecasts: DataFrame, tables: DataFrame, live_season: str) -> DataFr
         F.avg((F.col("prediction") == F.col("outcome")).cast("double")).alias("accuracy"),
         F.count(F.lit(1)).alias("evaluated"),
     )
-    return totals.crossJoin(scored)  # one row each
+    return with_single_row(totals, scored)
 
 
 def auc_report(forecasts: DataFrame, tables: DataFrame) -> DataFrame:

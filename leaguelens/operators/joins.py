@@ -18,3 +18,13 @@ def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
     if small.count() <= max_rows:
         return F.broadcast(small)
     return small
+
+
+def with_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate to every row of ``df``.
+
+    The single row is broadcast and matched on a constant key, so the plan is a
+    broadcast hash join: no shuffle of ``df`` and no cartesian product.
+    """
+    key = "_single_row_key"
+    return df.withColumn(key, F.lit(1)).join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key)

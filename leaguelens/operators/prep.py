@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaguelens.operators.joins import broadcast_if_small
+from leaguelens.operators.joins import broadcast_if_small, with_single_row
 from leaguelens.operators.ranking import with_global_row_number
 
 # Above this many non-NULL values per feature, exact medians switch from a
@@ -69,7 +69,7 @@ def fill_with_medians(df: DataFrame, cols: list[str], medians: DataFrame) -> Dat
     """Replace NULLs in ``cols`` by the medians in ``medians`` (feature, median); cast to double."""
     wide = medians.groupBy().pivot("feature", cols).agg(F.first("median"))
     wide = wide.select(*[F.col(c).alias(f"_median_{c}") for c in cols])
-    filled = df.crossJoin(F.broadcast(wide))  # exactly one row
+    filled = with_single_row(df, wide)
     return filled.withColumns({
         c: F.coalesce(F.col(c).cast("double"), F.col(f"_median_{c}")) for c in cols
     }).drop(*[f"_median_{c}" for c in cols])
@@ -99,7 +99,7 @@ def standardize(df: DataFrame, cols: list[str]) -> DataFrame:
     """z = (x - mean) / sample sd per column; 0 where sd is 0 or undefined."""
     stats = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"_mean_{c}") for c in cols],
                    *[F.stddev_samp(F.col(c).cast("double")).alias(f"_sd_{c}") for c in cols])
-    joined = df.crossJoin(F.broadcast(stats))  # exactly one row
+    joined = with_single_row(df, stats)
     z = {}
     for c in cols:
         sd = F.col(f"_sd_{c}")
@@ -138,11 +138,8 @@ def with_split(df: DataFrame, key: list[str], test_fraction: float = 0.2, seed:
 def with_balanced_weights(df: DataFrame, label: str = "label", out: str = "weight") -> DataFrame:
     """weight = n / (k * n_c): each class carries the same total weight n / k."""
     per_class = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n_c"))
-    everything = Window.partitionBy()  # over the per-class rows: one row per class
-    per_class = per_class.withColumns({
-        "_n": F.sum("_n_c").over(everything),
-        "_k": F.count(F.lit(1)).over(everything),
-    })
+    totals = per_class.agg(F.sum("_n_c").alias("_n"), F.count(F.lit(1)).alias("_k"))
+    per_class = with_single_row(per_class, totals)
     weights = per_class.select(label, (F.col("_n") / (F.col("_k") * F.col("_n_c"))).alias(out))
     return df.join(broadcast_if_small(weights), label, "left")
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leaguelens.operators.joins import with_single_row
+
 # Latency bucket bounds in seconds, as the histogram labels them.
 LATENCY_BOUNDS = [("0.01", 0.01), ("0.05", 0.05), ("0.1", 0.1), ("0.5", 0.5), ("1.0", 1.0), ("2.0", 2.0),
                   ("5.0", 5.0)]
@@ -45,11 +47,11 @@ def histogram_quantile(histogram: DataFrame, q: float = 0.95) -> DataFrame:
 
     In the +Inf bucket the value is the last finite bound. NULL when n is 0.
     """
-    w = Window.orderBy("upper")  # over the handful of bucket rows
-    h = histogram.withColumns({
+    w = Window.orderBy("upper")  # over the fixed handful of bucket rows
+    last_finite = histogram.agg(F.max(F.when(F.col("upper") != float("inf"), F.col("upper"))).alias("_last_finite"))
+    h = with_single_row(histogram, last_finite).withColumns({
         "_lower": F.coalesce(F.lag("upper").over(w), F.lit(0.0)),
         "_prev": F.coalesce(F.lag("cumulative_count").over(w), F.lit(0)),
-        "_last_finite": F.max(F.when(F.col("upper") != float("inf"), F.col("upper"))).over(Window.partitionBy()),
         "_r": F.col("latency_count") * q,
     })
     target = h.where(F.col("cumulative_count") >= F.col("_r")).agg(

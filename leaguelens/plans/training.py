@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from leaguelens.models import forest
 from leaguelens.models.evaluation import auc_by_group, class_metrics
 from leaguelens.operators import prep
+from leaguelens.operators.joins import with_single_row
 from leaguelens.operators.team_features import SERVING_FEATURES, TEAM_FEATURES
 from leaguelens.plans.league_tables import team_training_table_frame
 from leaguelens.session import Workspace, prepare
@@ -95,15 +96,15 @@ def _fit_and_report(spark: SparkSession, data_dir: str, features: list[str], mod
     forest.save_model(model, ws.model(model_name))
 
     scored = forest.score(model, test, ["label"])
-    counts = labelled.agg(
-        F.count(F.lit(1)).alias("_labelled"),
-    ).crossJoin(split.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
-                          F.count_if(F.col("split") == "test").alias("test_rows")))
+    counts = with_single_row(
+        labelled.agg(F.count(F.lit(1)).alias("_labelled")),
+        split.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
+                  F.count_if(F.col("split") == "test").alias("test_rows")))
     counts = counts.withColumn("skipped_rows", F.col("_labelled") - F.col("train_rows") - F.col("test_rows"))
     auc = auc_by_group(scored.withColumn("_all", F.lit(1)), ["_all"]).select("auc")
     metrics = class_metrics(scored).drop("evaluated")
     run_id = str(uuid.uuid4())
-    report = counts.drop("_labelled").crossJoin(auc).crossJoin(metrics).select(
+    report = with_single_row(with_single_row(counts.drop("_labelled"), auc), metrics).select(
         F.lit(run_id).alias("run_id"), F.lit(model_name).alias("model"),
         F.lit(datetime.datetime.now(datetime.timezone.utc)).alias("trained_at"),
         F.lit(len(features)).cast("int").alias("num_features"),
