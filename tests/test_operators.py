@@ -396,3 +396,13 @@ def test_drop_columns_and_random_split(spark):
     assert prep.drop_columns(df, ["points", "absent"]).columns == ["id"]
     train, test = prep.random_split(df)
     assert train.count() + test.count() == 200 and train.join(test, "id").count() == 0
+
+
+def test_broadcast_only_when_measured_small(spark):
+    from leaguelens.operators.joins import broadcast_if_small
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    side = spark.range(50).withColumnRenamed("id", "k")
+    small_plan = big.join(broadcast_if_small(side), "k")._jdf.queryExecution().executedPlan().toString()
+    capped_plan = big.join(broadcast_if_small(side.selectExpr("k + 0 AS k"), max_rows=10), "k")
+    assert "BroadcastHashJoin" in small_plan
+    assert capped_plan.count() == 50
