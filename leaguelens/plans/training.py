@@ -152,11 +152,11 @@ def model_reload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     reloaded = forest.load_model(ws.model("team_forest"))
     table = read_stored(spark, ws.table("team_training"))
     rows = prep.complete_rows(table, TEAM_FEATURES, label=None)
-    before = forest.score(fitted, rows, TEAM_KEY).withColumnsRenamed(
+    # One pass: score with the fitted model, then with the stored one, side by side.
+    before = forest.score(fitted, rows, [*TEAM_KEY, *TEAM_FEATURES]).withColumnsRenamed(
         {"probability": "probability_before", "prediction": "prediction_before"})
-    after = forest.score(reloaded, rows, TEAM_KEY).withColumnsRenamed(
+    both = forest.score(reloaded, before, [*TEAM_KEY, "probability_before", "prediction_before"]).withColumnsRenamed(
         {"probability": "probability_after", "prediction": "prediction_after"})
-    both = before.join(after, TEAM_KEY, "inner")
     same = ((F.col("probability_before") == F.col("probability_after"))
             & (F.col("prediction_before") == F.col("prediction_after")))
     return both.select(*TEAM_KEY, "probability_before", "probability_after", "prediction_before",
