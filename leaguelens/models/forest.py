@@ -55,8 +55,19 @@ def player_pipeline(features: list[str], settings: ForestSettings = PLAYER_FORES
     return Pipeline(stages=[assembler, forest])
 
 
+def required_features(model: PipelineModel) -> list[str]:
+    """The input columns the model's assembler reads, in model order."""
+    return list(model.stages[0].getInputCols())
+
+
 def score(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep`` columns plus prediction (0/1) and the positive-class probability."""
+    """``keep`` columns plus prediction (0/1) and the positive-class probability.
+
+    Fails at once, naming the columns, when ``df`` lacks a model feature.
+    """
+    missing = [c for c in required_features(model) if c not in df.columns]
+    if missing:
+        raise ValueError(f"input lacks model features: {', '.join(missing)}")
     scored = model.transform(df)
     return scored.select(
         *keep,

@@ -90,3 +90,13 @@ def test_request_scoring_keeps_every_request(spark, sf_dir):
     assert scored.where(~F.col("valid") & F.col("prediction").isNotNull()).count() == 0
     valid = scored.where("valid")
     assert valid.where((F.col("probability") < 0) | (F.col("probability") > 1) | F.col("label").isNull()).count() == 0
+
+
+def test_scoring_names_missing_features(spark, sf_dir):
+    import pytest
+
+    from leaguelens.models import forest
+    model = training.serving_model(spark, sf_dir)
+    rows = spark.createDataFrame([("A", 1.0)], "team_name string, avg_xg double")
+    with pytest.raises(ValueError, match="avg_goals"):
+        forest.score(model, rows, ["team_name"])
