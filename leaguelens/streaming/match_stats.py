@@ -90,3 +90,15 @@ def read_upserted(spark, table_path: str) -> DataFrame:
     """The current value of every window-team row."""
     current = upsert.read_current(spark, table_path, ["window_start", "team_name"])
     return current.select(*events.WINDOW_STATS_COLUMNS)
+
+
+def start_preview(stream: DataFrame, sink: str = "console", name: str = "window_stats_preview",
+                  available_now: bool = True) -> StreamingQuery:
+    """Show the final window rows untruncated on the console, or keep them in an in-memory table.
+
+    ``sink="memory"`` registers the rows under ``name`` for inspection with SQL.
+    """
+    writer = windowed(stream).writeStream.outputMode("append").format(sink)
+    writer = writer.option("truncate", "false") if sink == "console" else writer.queryName(name)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

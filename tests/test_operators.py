@@ -406,3 +406,19 @@ def test_broadcast_only_when_measured_small(spark):
     capped_plan = big.join(broadcast_if_small(side.selectExpr("k + 0 AS k"), max_rows=10), "k")
     assert "BroadcastHashJoin" in small_plan
     assert capped_plan.count() == 50
+
+
+def test_window_preview_stream_in_memory(spark, tmp_path):
+    from leaguelens.streaming import match_stats
+    from leaguelens.streaming.sources import landed_stream
+    rows = [(i, 0, dt.datetime(2025, 1, 1), "M", "A", "B", 0.0, 1.0, 50.0, 1, 0, t) for i, t in enumerate(
+        ["2025-09-13 15:05:00", "2025-09-13 15:20:00", "2025-09-13 16:00:00"])]
+    df = spark.createDataFrame(rows, "msg_offset bigint, topic_partition int, arrival_ts timestamp, match_id string, "
+                                     "team_name string, opponent string, xg double, goals double, possession double, "
+                                     "shots int, shots_on_target int, timestamp string")
+    df.write.parquet(str(tmp_path / "landing"))
+    query = match_stats.start_preview(landed_stream(spark, str(tmp_path / "landing"), "match_events"),
+                                      sink="memory", name="preview_check")
+    query.awaitTermination()
+    got = spark.sql("SELECT window_end FROM preview_check").collect()
+    assert got and all(r.window_end <= _ts("2025-09-13 15:50:00") for r in got)
