@@ -14,6 +14,7 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -30,8 +31,10 @@ def build_session(app_name: str = "leaguelens", master: str | None = None, **con
 
 
 def prepare(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; every timestamp the jobs read or write is UTC."""
+    """Pin the session time zone to UTC (every timestamp the jobs read or write is UTC), and let
+    adaptive execution coalesce the partitions of cached lookup sides."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
