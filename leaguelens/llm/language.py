@@ -109,12 +109,12 @@ def learn_languages(documents: DataFrame, most_documents: int = 3000) -> Languag
     """Count symbols in their contexts over about ``most_documents`` documents per language.
 
     Documents are chosen by a hash of the id, the same in every run, and read whole. Rows without
-    language or text are left out.
+    language or text are left out. There is one model per value of ``lang``, so few are expected.
     """
     known = documents.where("lang is not null and text is not null")
     sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
     pick = (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(1e6 * most_documents) / F.col("n"))
-    chosen = known.select("doc_id", "text", "lang").join(sizes, "lang").where(F.coalesce(pick, F.lit(False)))
+    chosen = known.select("doc_id", "text", "lang").join(F.broadcast(sizes), "lang").where(F.coalesce(pick, F.lit(False)))
 
     def count(texts: list[bytes | None]) -> list[list]:
         found = [np.unique(grams(t), return_counts=True) for t in texts]

@@ -1,56 +1,25 @@
-"""Token ids of texts with a byte-pair vocabulary, encoded word by word from a cache."""
+"""Token ids of texts with a byte-pair vocabulary."""
 
 from __future__ import annotations
 
 import base64
 import os
-import re
 from functools import lru_cache
 from pathlib import Path
 
-import numpy as np
 import tiktoken
 
 #: How the vocabulary's texts are split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
-MOST_CACHED = 300_000
 
-BLANK_RUN = re.compile(r" \s")
-WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 
-
-class TokenCache(dict):
-    """Ids of a blank and the word, as unsigned little-endian integers of ``width`` bytes.
-
-    No token reaches over a single blank between two words, so a text can be encoded in such parts.
-    The cache is emptied when it holds ``MOST_CACHED`` words.
-    """
-
-    def __init__(self, path: str, width: int) -> None:
-        lines = (line.split() for line in Path(path).read_bytes().splitlines())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.kind = np.dtype(f"<u{width}")
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), self.kind).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= MOST_CACHED:
-            self.clear()
-        ids = self[word] = self.encode(" " + word)
-        return ids
-
-    def encode_text(self, text: str) -> bytes:
-        first, *words = WORD_GAP.split(text) if BLANK_RUN.search(text) else text.split(" ")
-        return self.encode(first) + b"".join(map(self.__getitem__, words))
-
-
-@lru_cache(maxsize=2)
-def token_cache(folder: str, width: int = 4) -> TokenCache:
-    """The cache of this process for the vocabulary in ``folder``."""
-    return TokenCache(os.path.join(folder, VOCABULARY), width)
+@lru_cache(maxsize=1)
+def encoding(folder: str) -> tiktoken.Encoding:
+    """The vocabulary in ``folder``, loaded once per process. No text stands for a special token."""
+    lines = map(bytes.split, Path(folder, VOCABULARY).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    return tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def tokenizer_folder(folder: str | None) -> str:
