@@ -23,13 +23,13 @@ from leaguelens.llm.licence_scan import WORD_BYTES
 
 #: Words from one window to the next; a window holds two steps, a passage at most four.
 STEP = 16
-RANK, EXTRA = 128, 16
-LEAST_COSINE = 0.35
+RANK, EXTRA = 256, 16
+LEAST_COSINE = 0.25
 #: Share of a passage that must stand in order in the text, alone and together with the answer.
 WHOLE, WITH_ANSWER = 0.8, 0.6
 ANSWER = 5
-#: Passages that one scan of the documents looks for.
-BLOCK = 20_000
+#: Items that one scan of the documents looks for: with more, the space is too small to tell them apart.
+BLOCK = 250
 
 
 def words_of(text: bytes | None) -> list[bytes]:

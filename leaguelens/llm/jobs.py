@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leaguelens.llm.decontamination import find_leaks
 from leaguelens.llm.language import identify_with_held_out
 from leaguelens.llm.licence_scan import licence_report
+from leaguelens.llm.near_duplicates import near_duplicates
 from leaguelens.llm.packing import packing_layout
 from leaguelens.llm.personal_data import personal_data_report
 from leaguelens.llm.quality_model import score_quality
 from leaguelens.llm.quality_rules import apply_quality_rules
+from leaguelens.llm.training_order import training_shards
 from leaguelens.sources.tables import table_path
 
 
@@ -45,3 +48,18 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, with a held-out fold to measure accuracy on."""
     return identify_with_held_out(_read(spark, data_dir, "documents"))
+
+
+def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents written as token shards in training order; the place of every sequence."""
+    return training_shards(_read(spark, data_dir, "documents"))
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their runs of three words."""
+    return near_duplicates(_read(spark, data_dir, "documents"), size=3, similarity=0.85)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items."""
+    return find_leaks(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
