@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 #: Rows of one Arrow batch. Texts are long, so batches hold fewer rows than Spark's default.
-ROWS_PER_BATCH = 2000
+ROWS_PER_BATCH = 500
 
 #: Lower-cases A-Z and leaves every other byte as it is.
 ASCII_LOWER = bytes(range(256)).translate(bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123))))

@@ -30,7 +30,7 @@ COORDINATES = 32
 #: Chance that a pair of just the wanted similarity agrees in too few coordinates.
 MISSED = 1e-5
 #: Classes of each posting list that all others are compared with first.
-LEADERS = 3
+LEADERS = 2
 #: Members of a posting list that one more block of comparisons is made for.
 BLOCK = 500
 

@@ -124,7 +124,7 @@ def pack_documents(
     def opened(batch: pa.RecordBatch) -> Iterator[Piece]:
         return zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "doc_tokens", "ids")), strict=True)
 
-    packed = stored(_run_packer(documents.select("doc_id", "text"), whole, 0, **options), "packed")
+    packed = stored(_run_packer(documents.select("doc_id", "text"), whole, 0, **options), "packed", "zstd")
     left = packed.where("sequence_id is null")
     tokens = left.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
     tasks = 1 + tokens // (256 * size)  # each fills some hundred sequences and leaves one with room

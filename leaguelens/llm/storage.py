@@ -14,9 +14,9 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
+def stored(rows: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``rows`` once and read them from there: later steps neither repeat the work nor depend
-    on executors that are gone."""
+    on executors that are gone. Large tables are worth ``zstd``, which takes more native memory."""
     path = new_folder(rows.sparkSession, name)
-    rows.write.option("compression", "zstd").parquet(path)
+    rows.write.option("compression", compression).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
