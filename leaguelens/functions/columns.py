@@ -9,11 +9,11 @@ ColumnOrName = Column | str
 
 # Event-time text accepted as UTC: date, a space or 'T', time, optional
 # fraction, optional 'Z' or '+00:00'.
-EVENT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|\+00:00)?$"
-EVENT_TIME_REWRITE = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?\d*(?:Z|\+00:00)?$"
-WHOLE_NUMBER_PATTERN = r"^-?[0-9]+$"
-PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-UNSIGNED_DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+EVENT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|\+00:00)?\z"
+EVENT_TIME_REWRITE = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?\d*(?:Z|\+00:00)?\z"
+WHOLE_NUMBER_PATTERN = r"^-?[0-9]+\z"
+PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+UNSIGNED_DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: ColumnOrName) -> Column:

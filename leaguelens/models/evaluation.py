@@ -8,15 +8,11 @@ from one confusion-count aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaguelens.operators.ranking import with_prefix_sum
 
-# Up to this many distinct (group, score) rows, the running count of negatives
-# is a window per group; beyond it, a range-partitioned prefix sum.
-WINDOW_SCORES_MAX = 1_000_000
-
 
 def auc_by_group(scored: DataFrame, group: list[str], score: str = "probability",
                  label: str = "label") -> DataFrame:
@@ -24,19 +20,13 @@ def auc_by_group(scored: DataFrame, group: list[str], score: str = "probability"
 
     Scores are grouped into distinct values with their positive and negative
     counts; a running count of negatives below each score gives the correctly
-    ordered pairs. The running count is a window per group while the distinct
-    scores are few, and a distributed prefix sum beyond that.
+    ordered pairs.
     """
     per_score = scored.groupBy(*group, score).agg(
         F.count_if(F.col(label) == 1).alias("_pos"),
         F.count_if(F.col(label) == 0).alias("_neg"),
     )
-    per_score = per_score.cache()
-    if per_score.count() <= WINDOW_SCORES_MAX:
-        below = Window.partitionBy(*group).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-        per_score = per_score.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
-    else:
-        per_score = with_prefix_sum(per_score, group, [score], "_neg", "_neg_below")
+    per_score = with_prefix_sum(per_score, group, [score], "_neg", "_neg_below")
     totals = per_score.groupBy(*group).agg(
         F.sum("_pos").alias("positives"),
         F.sum("_neg").alias("negatives"),

@@ -7,13 +7,11 @@ prefix maximum rather than a single-task window.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguelens.functions.columns import parse_utc_timestamp
-from leaguelens.operators.joins import broadcast_if_small
-from leaguelens.operators.ranking import SINGLE_TASK_MAX_ROWS
+from leaguelens.session import checkpoint_root
 
 CONTENT = ["match_id", "team_name", "opponent", "xg", "goals", "possession", "shots", "shots_on_target",
            "timestamp"]
@@ -76,66 +74,47 @@ def window_stats(timed: DataFrame, time_col: str = "event_time") -> DataFrame:
 
 
 def match_window_stats(events: DataFrame) -> DataFrame:
-    """Window statistics over the whole event table: one count per landing, parsed times only."""
-    timed = with_event_time(distinct_landings(events)).where(F.col("event_time").isNotNull())
-    return window_stats(timed)
-
+    """Window statistics over the whole event table: one count per landing, parsed times only.
 
-def _prior_max_scan(no_time: int):
-    """A per-partition scan giving, for each row, the greatest event time of the rows before it.
-
-    Built as a closure so it is shipped to the Python workers by value.
+    Events are summed up per team and minute first; only those sums are
+    copied into the five windows that hold the minute.
     """
+    timed = with_event_time(distinct_landings(events)).where(F.col("event_time").isNotNull())
+    sums = [F.sum(c).alias(c) for c in ("xg", "goals", "possession", "shots", "shots_on_target")]
+    counts = [F.count(c).alias(f"n_{c}") for c in ("xg", "possession", "match_id")]
+    minutes = timed.groupBy(F.date_trunc("minute", "event_time").alias("minute"), "team_name").agg(*sums, *counts)
+    window = F.window("minute", WINDOW_LENGTH, WINDOW_SLIDE).alias("window")
+    return minutes.groupBy(window, "team_name").agg(
+        F.try_divide(F.sum("xg"), F.sum("n_xg")).alias("avg_xg"),
+        F.sum("goals").alias("total_goals"),
+        F.try_divide(F.sum("possession"), F.sum("n_possession")).alias("avg_possession"),
+        F.sum("shots").cast("bigint").alias("total_shots"),
+        F.sum("shots_on_target").cast("bigint").alias("shots_on_target"),
+        F.sum("n_match_id").alias("events_count"),
+    ).select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *WINDOW_STATS_COLUMNS[2:])
+
 
-    def scan(batches):
-        carry = no_time
-        for pdf in batches:
-            times = pdf["_t"].to_numpy(dtype=np.int64)
-            prior = np.empty_like(times)
-            if len(times):
-                running = np.maximum.accumulate(np.maximum(times, carry))
-                prior[0] = carry
-                prior[1:] = running[:-1]
-                carry = int(running[-1])
-            pdf = pdf.drop(columns=["_t"])
-            pdf["_prior"] = prior
-            yield pdf
-
-    return scan
-
-
-def late_events(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS,
-                single_task_max: int = SINGLE_TASK_MAX_ROWS) -> DataFrame:
+def late_events(events: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
     """Landings whose event time is behind the watermark when they arrive.
 
     The watermark before a row is the greatest event time of all rows that
     arrived before it (by arrival_ts, then msg_offset), less the delay. Rows
-    are range-partitioned in arrival order and checkpointed; each partition's
-    running maximum is computed in its own task, and the maxima of earlier
-    partitions (one row per partition) are added by a broadcast join. An
-    input counted to be at most ``single_task_max`` rows is scanned by one
-    window instead.
+    are range-partitioned in arrival order and checkpointed. A window per
+    partition gives the running maximum inside it; the maxima of earlier
+    partitions (one row per partition) are joined.
     """
+    checkpoint_root(events.sparkSession)
     rows = with_event_time(distinct_landings(events)).select(
         "msg_offset", "team_name", "match_id", "event_time", "arrival_ts",
-        F.coalesce(F.unix_micros("event_time"), F.lit(_NO_TIME)).alias("_t")).cache()
-    if rows.count() <= single_task_max:
-        before_row = Window.orderBy("arrival_ts", "msg_offset").rowsBetween(Window.unboundedPreceding, -1)
-        seen_small = F.coalesce(F.max("_t").over(before_row), F.lit(_NO_TIME))  # the input is proven small
-        return _flag_late(rows.withColumn("_seen", seen_small), delay_seconds)
-    ordered = rows.repartitionByRange("arrival_ts", "msg_offset").sortWithinPartitions("arrival_ts", "msg_offset")
-    ordered = ordered.withColumn("_part", F.spark_partition_id()).checkpoint()
-    schema = ", ".join([
-        "msg_offset bigint", "team_name string", "match_id string", "event_time timestamp",
-        "arrival_ts timestamp", "_part int", "_prior bigint",
-    ])
-    within = ordered.select("msg_offset", "team_name", "match_id", "event_time", "arrival_ts", "_part", "_t") \
-        .mapInPandas(_prior_max_scan(_NO_TIME), schema)
+        F.coalesce(F.unix_micros("event_time"), F.lit(_NO_TIME)).alias("_t"))
+    order = ["arrival_ts", "msg_offset"]
+    ordered = rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
     part_max = ordered.groupBy("_part").agg(F.max("_t").alias("_pmax"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
-    prefix = part_max.select("_part", F.coalesce(F.max("_pmax").over(before), F.lit(_NO_TIME)).alias("_before"))
-    joined = within.join(broadcast_if_small(prefix), "_part")
-    return _flag_late(joined.withColumn("_seen", F.greatest("_prior", "_before")), delay_seconds)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    before = part_max.select("_part", F.coalesce(F.max("_pmax").over(earlier), F.lit(_NO_TIME)).alias("_before"))
+    inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = ordered.withColumn("_prior", F.max("_t").over(inside))
+    return _flag_late(within.join(before, "_part").withColumn("_seen", F.greatest("_prior", "_before")), delay_seconds)
 
 
 def _flag_late(rows: DataFrame, delay_seconds: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leaguelens.functions.columns import confidence_text, percent_whole, top_label_text
 from leaguelens.models.evaluation import auc_by_group, class_metrics
-from leaguelens.operators.joins import broadcast_if_small, with_single_row
+from leaguelens.operators.joins import with_single_row
 
 LEAGUE_SEASON = ["league", "season"]
 
@@ -25,7 +25,7 @@ def latest_runs(forecasts: DataFrame) -> DataFrame:
 
 def latest_run_rows(forecasts: DataFrame) -> DataFrame:
     """Only the rows of each league-season's latest run (a size-checked broadcast semi-join)."""
-    return forecasts.join(broadcast_if_small(latest_runs(forecasts)), [*LEAGUE_SEASON, "run_id"], "left_semi")
+    return forecasts.join(latest_runs(forecasts), [*LEAGUE_SEASON, "run_id"], "left_semi")
 
 
 def display(forecasts: DataFrame) -> DataFrame:

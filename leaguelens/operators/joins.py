@@ -5,32 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when it is proven to hold at most this many
-# rows and this many bytes in memory.
-BROADCAST_MAX_ROWS = 1_000_000
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-
-
-def measured_size(df: DataFrame) -> tuple[int, int]:
-    """Rows and in-memory bytes of ``df``, measured by caching and counting it."""
-    rows = df.count()
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows, int(str(size))
-
-
-def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Broadcast ``small`` only after measuring it; beyond either bound it joins by shuffle.
-
-    The side is cached first: the count then measures the cached rows and
-    bytes, and the join reads the cache instead of computing the side again.
-    """
-    small = small.cache()
-    rows, size = measured_size(small)
-    if rows <= max_rows and size <= max_bytes:
-        return F.broadcast(small)
-    return small
-
 
 def with_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``df``.

@@ -10,12 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaguelens.operators.joins import broadcast_if_small, with_single_row
+from leaguelens.operators.joins import with_single_row
 from leaguelens.operators.ranking import with_global_row_number
-
-# Above this many non-NULL values per feature, exact medians switch from a
-# buffering aggregate to a distributed sort-and-rank selection.
-MEDIAN_BUFFER_MAX = 5_000_000
+from leaguelens.session import checkpoint_root
 
 
 def _long(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -32,6 +29,7 @@ def _ranked_medians(long: DataFrame, counts: DataFrame) -> DataFrame:
     feature and partition) give each partition's rank offset; the middle one or
     two ranks are then picked out. No task or driver holds a whole column.
     """
+    checkpoint_root(long.sparkSession)
     ordered = long.repartitionByRange("feature", "value").sortWithinPartitions("feature", "value")
     ordered = ordered.withColumns({
         "_part": F.spark_partition_id(),
@@ -40,15 +38,15 @@ def _ranked_medians(long: DataFrame, counts: DataFrame) -> DataFrame:
     per_part = ordered.groupBy("feature", "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     w = Window.partitionBy("feature").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    ranked = ordered.join(broadcast_if_small(offsets.select("feature", "_part", "_offset", "_first")),
+    ranked = ordered.join(offsets.select("feature", "_part", "_offset", "_first"),
                           ["feature", "_part"])
     ranked = ranked.withColumn("_rank", F.col("_offset") + (F.col("_row") - F.col("_first")) + 1)
-    mids = ranked.join(broadcast_if_small(counts), "feature").where(
+    mids = ranked.join(counts, "feature").where(
         (F.col("_rank") == F.floor((F.col("non_null") + 1) / 2)) | (F.col("_rank") == F.floor(F.col("non_null") / 2) + 1))
     return mids.groupBy("feature").agg(F.avg("value").alias("median"))
 
 
-def exact_medians(df: DataFrame, cols: list[str], buffer_max: int = MEDIAN_BUFFER_MAX) -> DataFrame:
+def exact_medians(df: DataFrame, cols: list[str]) -> DataFrame:
     """Exact median of each column over its non-NULL values: (feature, median).
 
     The middle value, or the mean of the two middle values for an even count;
@@ -56,11 +54,7 @@ def exact_medians(df: DataFrame, cols: list[str], buffer_max: int = MEDIAN_BUFFE
     """
     long = _long(df, cols)
     counts = long.groupBy("feature").agg(F.count(F.lit(1)).alias("non_null"))
-    largest = counts.agg(F.max("non_null")).first()[0] or 0
-    if largest <= buffer_max:
-        medians = long.groupBy("feature").agg(F.median("value").alias("median"))
-    else:
-        medians = _ranked_medians(long, counts)
+    medians = _ranked_medians(long, counts)
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
     return names.join(medians, "feature", "left")
 
@@ -114,20 +108,6 @@ def split_fraction(key: list[str], seed: int = 42):
     return F.pmod(h, F.lit(1 << 30)) / float(1 << 30)
 
 
-def random_split(df: DataFrame, train_fraction: float = 0.8, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Spark's seeded random split; the rows drawn depend on the input's partitioning.
-
-    ``with_split`` gives a split fixed by each row's key instead.
-    """
-    train, test = df.randomSplit([train_fraction, 1 - train_fraction], seed=seed)
-    return train, test
-
-
-def drop_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Remove outcome and identity columns that must not reach a model; absent names are ignored."""
-    return df.drop(*[c for c in cols if c in df.columns])
-
-
 def with_split(df: DataFrame, key: list[str], test_fraction: float = 0.2, seed: int = 42,
                out: str = "split") -> DataFrame:
     """'train' or 'test' from a seeded hash of the key: independent of order and partitioning."""
@@ -141,7 +121,7 @@ def with_balanced_weights(df: DataFrame, label: str = "label", out: str = "weigh
     totals = per_class.agg(F.sum("_n_c").alias("_n"), F.count(F.lit(1)).alias("_k"))
     per_class = with_single_row(per_class, totals)
     weights = per_class.select(label, (F.col("_n") / (F.col("_k") * F.col("_n_c"))).alias(out))
-    return df.join(broadcast_if_small(weights), label, "left")
+    return df.join(weights, label, "left")
 
 
 def position_codes(training: DataFrame, col: str = "position") -> DataFrame:
@@ -158,7 +138,7 @@ def position_codes(training: DataFrame, col: str = "position") -> DataFrame:
 def encode_positions(df: DataFrame, codes: DataFrame, col: str = "position",
                      out: str = "position_encoded") -> DataFrame:
     """The training code of each value; an unseen or NULL value gets 0, the first value's code."""
-    joined = df.join(broadcast_if_small(codes.withColumnRenamed("code", "_code")), col, "left")
+    joined = df.join(codes.withColumnRenamed("code", "_code"), col, "left")
     return joined.withColumn(out, F.coalesce(F.col("_code"), F.lit(0)).cast("int")).drop("_code")
 
 

@@ -11,26 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaguelens.operators.joins import broadcast_if_small
-
-
-# Inputs proven (by a count) to hold at most this many rows are ordered in one task.
-SINGLE_TASK_MAX_ROWS = 200_000
+from leaguelens.session import checkpoint_root
 
 
 def with_global_row_number(df: DataFrame, order: list[Column | str], out: str = "row_number",
-                           num_partitions: int | None = None, single_task_max: int | None = None) -> DataFrame:
-    """Number rows 1..n in ``order`` (which should be a total order).
-
-    An input counted to be at most ``single_task_max`` rows is numbered by one
-    window; anything larger by the range-partitioned scheme, so no unbounded
-    input is ever ordered in one task.
-    """
-    limit = SINGLE_TASK_MAX_ROWS if single_task_max is None else single_task_max
-    df = df.cache()
-    if df.count() <= limit:
-        whole = Window.orderBy(*order)  # the input is proven small
-        return df.withColumn(out, F.row_number().over(whole).cast("long"))
+                           num_partitions: int | None = None) -> DataFrame:
+    """Number rows 1..n in ``order`` (which should be a total order)."""
+    checkpoint_root(df.sparkSession)
     ordered = (df.repartitionByRange(num_partitions, *order) if num_partitions
                else df.repartitionByRange(*order)).sortWithinPartitions(*order)
     ordered = ordered.withColumns({
@@ -40,7 +27,7 @@ def with_global_row_number(df: DataFrame, order: list[Column | str], out: str =
     per_part = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
     offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = ordered.join(broadcast_if_small(offsets.select("_part", "_offset", "_first")), "_part")
+    numbered = ordered.join(offsets.select("_part", "_offset", "_first"), "_part")
     return numbered.withColumn(out, F.col("_offset") + (F.col("_mono") - F.col("_first")) + 1) \
         .drop("_part", "_mono", "_offset", "_first")
 
@@ -54,6 +41,7 @@ def with_prefix_sum(df: DataFrame, group: list[str], order: list[str], value: st
     (partition, group) adds the rows before. A hot group is spread over many
     range partitions instead of landing in one task.
     """
+    checkpoint_root(df.sparkSession)
     keys = [*group, *order]
     ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     ordered = ordered.withColumn("_part", F.spark_partition_id()).checkpoint()
@@ -62,5 +50,7 @@ def with_prefix_sum(df: DataFrame, group: list[str], order: list[str], value: st
     offsets = totals.select("_part", *group, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
     inside = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     with_inside = ordered.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0)))
-    joined = with_inside.join(broadcast_if_small(offsets), ["_part", *group], "left")
+    offsets = offsets.withColumnsRenamed({c: f"_of_{c}" for c in ["_part", *group]})
+    same = [with_inside[c].eqNullSafe(offsets[f"_of_{c}"]) for c in ["_part", *group]]
+    joined = with_inside.join(offsets, same, "left").drop(*[f"_of_{c}" for c in ["_part", *group]])
     return joined.withColumn(out, F.col("_offset") + F.col("_inside")).drop("_part", "_offset", "_inside")

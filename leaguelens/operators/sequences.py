@@ -1,72 +1,22 @@
-"""The previous rows of each row within its group, in a given order.
-
-When every group is proven small (a counted maximum), this is a window per
-group. Otherwise rows are range-partitioned by (group, order), so a large
-group is spread over many tasks; each partition receives, as context, the
-last ``n`` rows its first group had in the partitions before it (at most
-``n`` partitions back, each contributing at least one row), and a window per
-(partition, group) finishes the job.
-"""
+"""Values from a row's predecessors within its group."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaguelens.operators.joins import broadcast_if_small
-
-# Groups up to this size are ordered by a plain window in one task each.
-WINDOW_GROUP_MAX = 1_000_000
-
-
-def _window_previous(df: DataFrame, group: list[str], order: list[str], packed: Column, n: int,
-                     out: str, extra_partition: list[str] | None = None) -> DataFrame:
-    w = (Window.partitionBy(*(extra_partition or []), *group).orderBy(*order).rowsBetween(-n, -1))
-    return df.withColumn(out, F.reverse(F.collect_list(packed).over(w)))
-
 
 def with_previous_rows(df: DataFrame, group: list[str], order: list[str], cols: list[str], n: int,
-                       out: str = "previous", group_max: int | None = None) -> DataFrame:
+                       out: str = "previous") -> DataFrame:
     """Add ``out``: an array of structs of ``cols`` from up to ``n`` previous rows, most recent first.
 
     ``order`` must order the rows of a group totally.
     """
-    limit = WINDOW_GROUP_MAX if group_max is None else group_max
-    packed = F.struct(*[F.col(c) for c in cols])
-    largest = df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-    if largest <= limit:
-        return _window_previous(df, group, order, packed, n, out)
-
-    keys = [*group, *order]
-    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    ordered = ordered.withColumns({"_part": F.spark_partition_id(), "_ctx": F.lit(False)}).checkpoint()
-    bounds = ordered.groupBy("_part").agg(F.min(F.struct(*keys)).alias("_first"), F.max(F.struct(*keys)).alias("_last"))
-    last_group = bounds.select("_part", *[F.col(f"_last.{g}").alias(g) for g in group])
-    first_group = bounds.select(F.col("_part").alias("_to"), *[F.col(f"_first.{g}").alias(f"_g_{g}") for g in group])
-    # The last n rows of each partition's last group.
-    tail_rows = ordered.join(broadcast_if_small(last_group), ["_part", *group], "left_semi")
-    newest = Window.partitionBy("_part").orderBy(*[F.col(c).desc() for c in keys])
-    tails = tail_rows.withColumn("_k", F.row_number().over(newest)).where(F.col("_k") <= n).drop("_k")
-    # Context for partition p: tails of the same group from partitions p-n .. p-1, newest n kept.
-    same = F.lit(True)
-    for g in group:
-        same = same & tails[g].eqNullSafe(first_group[f"_g_{g}"])
-    carried = tails.join(F.broadcast(first_group), same & (tails["_part"] < first_group["_to"])
-                         & (tails["_part"] >= first_group["_to"] - n), "inner")
-    latest_first = Window.partitionBy("_to").orderBy(*[F.col(c).desc() for c in keys])
-    context = (carried.withColumn("_k", F.row_number().over(latest_first)).where(F.col("_k") <= n)
-               .drop("_k", "_part", *[f"_g_{g}" for g in group]).withColumnRenamed("_to", "_part")
-               .withColumn("_ctx", F.lit(True)))
-    combined = ordered.unionByName(context.select(*ordered.columns))
-    result = _window_previous(combined, group, order, packed, n, out, extra_partition=["_part"])
-    return result.where(~F.col("_ctx")).drop("_part", "_ctx")
+    before = Window.partitionBy(*group).orderBy(*order).rowsBetween(-n, -1)
+    return df.withColumn(out, F.reverse(F.collect_list(F.struct(*cols)).over(before)))
 
 
-def with_previous_value(df: DataFrame, group: list[str], order: list[str], col: str, out: str,
-                        group_max: int | None = None) -> DataFrame:
+def with_previous_value(df: DataFrame, group: list[str], order: list[str], col: str, out: str) -> DataFrame:
     """``out`` = ``col`` of the previous row of the group (NULL for the first); ``_has_previous`` flags it."""
-    prev = with_previous_rows(df, group, order, [col], 1, "_prev", group_max)
-    return prev.withColumns({
-        out: F.get(F.col("_prev"), 0)[col],
-        "_has_previous": F.size("_prev") > 0,
-    }).drop("_prev")
+    rows = Window.partitionBy(*group).orderBy(*order)
+    return df.withColumns({out: F.lag(col).over(rows), "_has_previous": F.row_number().over(rows) > 1})

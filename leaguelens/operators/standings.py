@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaguelens.operators.joins import broadcast_if_small
 from leaguelens.operators.sequences import with_previous_value
 
 TEAM_SEASON = ["league", "season", "team_name"]
@@ -49,21 +48,9 @@ def with_points_rank(standings: DataFrame, group: list[str] | None = None,
 
 def with_rank_by_value(df: DataFrame, group: list[str], value: str, out: str) -> DataFrame:
     """``out`` = 1 + the number of rows of the group with a greater ``value`` (NULLs rank last).
-
-    Computed over the distinct (group, value) counts, which a running sum per
-    group turns into ranks, and joined back; the rows themselves are never
-    ordered inside one task, however large a group is.
     """
-    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
-    higher = Window.partitionBy(*group).orderBy(F.col(value).desc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranks = counts.select(*[F.col(g).alias(f"_r_{g}") for g in group], F.col(value).alias("_r_value"),
-                          (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).cast("int").alias(out))
-    ranks = broadcast_if_small(ranks)
-    same = df[value].eqNullSafe(ranks["_r_value"])
-    for g in group:
-        same = same & df[g].eqNullSafe(ranks[f"_r_{g}"])
-    return df.join(ranks, same, "left").drop("_r_value", *[f"_r_{g}" for g in group])
+    order = F.col(value).desc_nulls_last()
+    return df.withColumn(out, F.rank().over(Window.partitionBy(*group).orderBy(order)).cast("int"))
 
 
 def with_top_n_label(df: DataFrame, n: int = 6, rank_col: str = "ranking",

@@ -11,7 +11,7 @@ from leaguelens.operators import forecasts, indexing, standings, telemetry
 from leaguelens.operators.form import last_n_form
 from leaguelens.session import Workspace, prepare
 from leaguelens.sources import standings_csv
-from leaguelens.sources.storage import read_stored, write_table
+from leaguelens.sources.storage import write_table
 from leaguelens.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -157,8 +157,8 @@ def match_player_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     report = []
     for name, df in sources.items():
         rows_read = df.count()
-        write_table(df, ws.table(f"stored_{name}"), partition_by=["league", "season"])
-        written = read_stored(spark, ws.table(f"stored_{name}")).count()
+        write_table(df.hint("rebalance", "league", "season"), ws.table(f"stored_{name}"), partition_by=["league", "season"])
+        written = spark.read.schema(df.schema).parquet(ws.table(f"stored_{name}")).count()
         log.info("%s: %d rows read, %d rows stored", name, rows_read, written)
         report.append((name, int(rows_read), int(written)))
     return spark.createDataFrame(report, "source string, rows_read bigint, rows_written bigint")
@@ -303,7 +303,7 @@ UNION ALL SELECT league, season, row_id, team_name, 'games' FROM p WHERE wins +
 UNION ALL SELECT league, season, row_id, team_name, 'points' FROM p WHERE points <> 3 * wins + draws
 UNION ALL SELECT league, season, row_id, team_name, 'ranking' FROM p WHERE ranking <> expected_rank
 UNION ALL SELECT league, season, row_id, team_name, 'label' FROM p
-  WHERE top_6_label <> CASE WHEN ranking <= 6 THEN 1 ELSE 0 END
+  WHERE top_6_label <> CASE WHEN ranking <= 6 THEN 1 WHEN ranking > 6 THEN 0 END
 UNION ALL SELECT league, season, NULL::BIGINT, NULL::VARCHAR, 'balance' FROM p GROUP BY league, season
   HAVING sum(goals_for) <> sum(goals_against)
 """

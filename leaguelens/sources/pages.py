@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaguelens.functions.columns import hex_unescape, parse_utc_timestamp, plain_decimal, season_label
-from leaguelens.operators.joins import broadcast_if_small
 
 SCRIPT_BODIES = r"(?s)<script[^>]*>(.*?)</script>"
 TEAM_LITERAL = r"(?s)JSON\.parse\('(.*?)'\)"
@@ -86,15 +85,14 @@ def chosen_pages(pages: DataFrame) -> DataFrame:
     The choice is made on a light projection; the page bodies are then
     filtered by a size-checked broadcast semi-join, so no page body is shuffled.
     """
-    ids = broadcast_if_small(chosen_page_ids(pages))
+    ids = chosen_page_ids(pages)
     return pages.join(ids, "page_id", "left_semi")
 
 
 def payload_failures(pages: DataFrame) -> DataFrame:
     """Fetches without a team payload, and whether another fetch of the league-season has one."""
     status = payload_status(pages)
-    with_payload = broadcast_if_small(status.where("has_payload").select("league", "season").distinct()
-                                      .withColumn("covered", F.lit(True)))
+    with_payload = status.where("has_payload").select("league", "season").distinct().withColumn("covered", F.lit(True))
     failed = status.where(~F.col("has_payload"))
     same = failed["league"].eqNullSafe(with_payload["league"]) & failed["season"].eqNullSafe(with_payload["season"])
     return failed.join(with_payload, same, "left").select(

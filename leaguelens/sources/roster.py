@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaguelens.functions.columns import name_key
-from leaguelens.operators.joins import broadcast_if_small
 
 DEFAULT_POSITION = "Midfielder"
 
@@ -15,7 +14,7 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     """Per league, the snapshot with the latest fetched_at (highest snapshot_id on ties)."""
     latest = snapshots.groupBy("league").agg(
         F.max_by("snapshot_id", F.struct("fetched_at", "snapshot_id")).alias("snapshot_id"))
-    return snapshots.join(broadcast_if_small(latest.select("snapshot_id")), "snapshot_id", "left_semi")
+    return snapshots.join(latest.select("snapshot_id"), "snapshot_id", "left_semi")
 
 
 def roster_positions(snapshots: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ connector on the classpath can be named instead.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,15 +25,12 @@ def read_stored(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
 
 
 def write_and_reload(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Materialize ``df`` once to a table and return the stored copy.
+    """Materialize ``df`` once in a new folder below ``path`` and return the stored copy.
 
     Cuts the lineage so that later actions read the stored rows instead of
-    recomputing the plan, and survives the loss of executors.
+    recomputing the plan, and survives the loss of executors. Every run has
+    its own folder, so results read later are not replaced by another run.
     """
-    write_table(df, path, "overwrite", fmt)
-    return read_stored(df.sparkSession, path, fmt)
-
-
-def read_many(spark: SparkSession, paths: list[str], fmt: str = "parquet") -> DataFrame:
-    """Read several stored batches (one per season, say) as one scan, keeping every row."""
-    return spark.read.format(fmt).load(paths)
+    folder = f"{path}/run-{uuid.uuid4().hex}"
+    write_table(df, folder, "errorifexists", fmt)
+    return read_stored(df.sparkSession, folder, fmt)

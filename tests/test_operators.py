@@ -183,9 +183,7 @@ def test_late_events_match_brute_force(spark):
     df = spark.createDataFrame(rows, "msg_offset bigint, topic_partition int, arrival_ts timestamp, match_id string, "
                                      "team_name string, opponent string, xg double, goals double, possession double, "
                                      "shots int, shots_on_target int, timestamp string")
-    got = {r.msg_offset: r.lateness_seconds for r in events.late_events(df.repartition(5), single_task_max=0).collect()}
-    small = {r.msg_offset: r.lateness_seconds for r in events.late_events(df.repartition(5)).collect()}
-    assert small == got
+    got = {r.msg_offset: r.lateness_seconds for r in events.late_events(df.repartition(5)).collect()}
     expected, seen = {}, None
     for r in rows:
         t = None if r[-1] == "N/A" else dt.datetime.strptime(r[-1], "%Y-%m-%d %H:%M:%S")
@@ -210,21 +208,21 @@ def test_dedup_counts_copies_and_keeps_first(spark):
 def test_global_row_number_matches_sort(spark):
     vals = [(random.Random(i).randint(0, 50), i) for i in range(300)]
     df = spark.createDataFrame(vals, "v int, k int").repartition(7)
-    for limit in (0, 10_000):
-        numbered = with_global_row_number(df, ["v", "k"], num_partitions=5, single_task_max=limit)
+    for parts in (1, 5):
+        numbered = with_global_row_number(df, ["v", "k"], num_partitions=parts)
         got = [(r.v, r.k) for r in numbered.orderBy("row_number").collect()]
         assert got == sorted(vals)
 
 
-def test_exact_medians_both_paths(spark):
+def test_exact_medians(spark):
     rng = np.random.default_rng(3)
     a = rng.normal(size=101).tolist()
     b = rng.integers(0, 5, size=101).astype(float).tolist()
     b[3] = None
     df = spark.createDataFrame(list(zip(a, b, [None] * 101, strict=True)), "a double, b double, c double")
     want = {"a": float(np.median(a)), "b": float(np.median([x for x in b if x is not None])), "c": None}
-    for limit in (10_000, 0):
-        got = {r.feature: r.median for r in prep.exact_medians(df, ["a", "b", "c"], buffer_max=limit).collect()}
+    for parts in (1, 4):
+        got = {r.feature: r.median for r in prep.exact_medians(df.repartition(parts), ["a", "b", "c"]).collect()}
         assert got.keys() == want.keys()
         for k in want:
             assert (got[k] is None and want[k] is None) or abs(got[k] - want[k]) < 1e-12
@@ -340,17 +338,6 @@ def test_prefix_sum_matches_brute_force(spark):
     assert got == want
 
 
-def test_auc_distributed_path_matches_window(spark, monkeypatch):
-    from leaguelens.models import evaluation
-    rng = random.Random(2)
-    rows = [(rng.random(), rng.randint(0, 1), "x" if i % 2 else "y") for i in range(300)]
-    df = spark.createDataFrame(rows, "probability double, label int, g string")
-    small = {r.g: r.auc for r in evaluation.auc_by_group(df, ["g"]).collect()}
-    monkeypatch.setattr(evaluation, "WINDOW_SCORES_MAX", 0)
-    large = {r.g: r.auc for r in evaluation.auc_by_group(df, ["g"]).collect()}
-    assert small.keys() == large.keys() and all(abs(small[k] - large[k]) < 1e-12 for k in small)
-
-
 def test_standings_files_round_trip(spark, tmp_path):
     # made-up standings file with a blank line and a bad field
     text = ("season,team_name,games_played,wins,draws,losses,goals_for,goals_against,points,xg,xga,ranking,top_6_label\n"
@@ -367,18 +354,17 @@ def test_standings_files_round_trip(spark, tmp_path):
     assert len(back) == 1 and back[0].team_name == "Alpha FC" and back[0].xg == 57.0
 
 
-def test_previous_rows_split_path_matches_window(spark):
+def test_previous_rows_match_brute_force(spark):
     from leaguelens.operators.sequences import with_previous_rows
     rng = random.Random(9)
     rows = [("hot" if rng.random() < 0.6 else rng.choice(["a", "b", "c"]), i, rng.randint(0, 9)) for i in range(600)]
     df = spark.createDataFrame(rows, "g string, o int, v int").repartition(7)
     window = {r.o: [p.v for p in r.previous] for r in with_previous_rows(df, ["g"], ["o"], ["v"], 5).collect()}
-    split = {r.o: [p.v for p in r.previous] for r in with_previous_rows(df, ["g"], ["o"], ["v"], 5, group_max=0).collect()}
     want, seen = {}, {}
     for g, o, v in sorted(rows, key=lambda r: r[1]):
         want[o] = list(reversed(seen.get(g, [])[-5:]))
         seen.setdefault(g, []).append(v)
-    assert window == want and split == want
+    assert window == want
 
 
 def test_team_rollup_and_ranking(spark):
@@ -391,23 +377,6 @@ def test_team_rollup_and_ranking(spark):
     assert [(r.team_name, r.predicted_rank) for r in ranked] == [("A", 1), ("B", 2)]
 
 
-def test_drop_columns_and_random_split(spark):
-    df = spark.range(200).withColumn("points", F.lit(1))
-    assert prep.drop_columns(df, ["points", "absent"]).columns == ["id"]
-    train, test = prep.random_split(df)
-    assert train.count() + test.count() == 200 and train.join(test, "id").count() == 0
-
-
-def test_broadcast_only_when_measured_small(spark):
-    from leaguelens.operators.joins import broadcast_if_small
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    side = spark.range(50).withColumnRenamed("id", "k")
-    small_plan = big.join(broadcast_if_small(side), "k")._jdf.queryExecution().executedPlan().toString()
-    capped_plan = big.join(broadcast_if_small(side.selectExpr("k + 0 AS k"), max_rows=10), "k")
-    assert "BroadcastHashJoin" in small_plan
-    assert capped_plan.count() == 50
-
-
 def test_window_preview_stream_in_memory(spark, tmp_path):
     from leaguelens.streaming import match_stats
     from leaguelens.streaming.sources import landed_stream
@@ -422,3 +391,54 @@ def test_window_preview_stream_in_memory(spark, tmp_path):
     query.awaitTermination()
     got = spark.sql("SELECT window_end FROM preview_check").collect()
     assert got and all(r.window_end <= _ts("2025-09-13 15:50:00") for r in got)
+
+
+def test_new_files_show_in_the_next_result(spark, tmp_path, small_dir):
+    import shutil
+
+    from leaguelens.plans import league_tables, match_events, reports
+    for name in ("team_matches", "match_events", "team_forecasts"):
+        source = spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(2)
+        source.write.parquet(str(tmp_path / f"{name}.parquet"))
+        late = sorted((tmp_path / f"{name}.parquet").glob("part-*"))[-1]
+        shutil.move(late, tmp_path / f"{name}-late")
+    jobs = (league_tables.season_table, match_events.late_event_audit, reports.predicted_top6, reports.forecast_auc)
+    for job in jobs:
+        job(spark, str(tmp_path)).collect()
+    for name in ("team_matches", "match_events", "team_forecasts"):
+        shutil.copy(tmp_path / f"{name}-late", tmp_path / f"{name}.parquet" / "part-late.parquet")
+    unseen = shutil.copytree(tmp_path, tmp_path.with_name(f"{tmp_path.name}-unseen"))
+    for job in jobs:
+        assert sorted(map(str, job(spark, str(tmp_path)).collect())) == sorted(map(str, job(spark, str(unseen)).collect()))
+
+
+def test_results_stay_apart(spark, small_dir):
+    from leaguelens.plans import training
+    first, second = training.feature_median_fill(spark, small_dir), training.standardized_features(spark, small_dir)
+    assert first.count() >= second.count() > 0
+
+
+def test_nested_fields_do_not_count(spark):
+    # made-up message whose nested object repeats field names with other types
+    from leaguelens.sources import messages
+    inner = '"extra": {"avg_xg": "x", "avg_goals": 1.5}'
+    bodies = [(1, f'{{{inner}, "team_name": "A", "avg_xg": 1.5}}'), (2, f'{{{inner}, "team_name": "A"}}'), (3, "[1]"), (4, "{")]
+    updates = spark.createDataFrame(bodies, "msg_offset long, value string").selectExpr("msg_offset", "timestamp '2025-01-01' arrival_ts", "value")
+    got = {r.msg_offset: (r.malformed, r.avg_xg, r.avg_goals, r.complete) for r in messages.decode_stat_updates(updates, True).collect()}
+    assert got == {1: (False, 1.5, None, False), 2: (False, None, None, False), 3: (True, None, None, False), 4: (True, None, None, False)}
+    requests = spark.createDataFrame([("r", bodies[1][1])], "request_id string, body string").selectExpr("request_id", "timestamp '2025-01-01' received_at", "body")
+    assert messages.validate_requests(requests).first().error == "missing:avg_xg"
+
+
+def test_numbers_end_with_the_text(spark):
+    from leaguelens.functions.columns import plain_decimal, strict_int
+    row = spark.createDataFrame([("70\n", "70")], "a string, b string").select(
+        strict_int("a").alias("a"), strict_int("b").alias("b"), plain_decimal("a").alias("c")).first()
+    assert tuple(row) == (None, 70, None)
+
+
+def test_missing_ranking_breaks_no_rule(spark):
+    row = ("L", "S", "A", 0, 1, 1, 0, 0, 1, 0, 3, None, 1)
+    df = spark.createDataFrame([row], "league string, season string, team_name string, row_id long, games_played int, wins int, "
+                                      "draws int, losses int, goals_for int, goals_against int, points int, ranking int, top_6_label int")
+    assert [r.rule for r in indexing.invariant_violations(df).collect()] == ["balance"]
