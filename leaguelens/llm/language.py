@@ -12,11 +12,9 @@ same, and the bytes of further alphabets share the rest.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,11 +94,6 @@ class LanguageModel:
         return total
 
 
-@lru_cache(maxsize=1)
-def _shared(model: Broadcast) -> tuple[LanguageModel, np.ndarray]:
-    return model.value, model.value.rows()
-
-
 def has_letter(text: bytes) -> bool:
     return any(map(str.isalpha, text.decode()))
 
@@ -140,7 +133,8 @@ def identify_languages(documents: DataFrame, learn_from: DataFrame, most_documen
     model = documents.sparkSession.sparkContext.broadcast(learn_languages(learn_from, most_documents))
 
     def identify(texts: list[bytes | None]) -> list[list]:
-        known, rows = _shared(model)
+        known = model.value
+        rows = known.rows()  # made anew for each batch, so that it does not stay in memory
         found = []
         for text in texts:
             if not known.languages or text is None or not has_letter(text):
