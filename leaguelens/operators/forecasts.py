@@ -24,7 +24,7 @@ def latest_runs(forecasts: DataFrame) -> DataFrame:
 
 
 def latest_run_rows(forecasts: DataFrame) -> DataFrame:
-    """Only the rows of each league-season's latest run (a size-checked broadcast semi-join)."""
+    """Only the rows of each league-season's latest run."""
     return forecasts.join(latest_runs(forecasts), [*LEAGUE_SEASON, "run_id"], "left_semi")
 
 

@@ -83,7 +83,7 @@ def chosen_pages(pages: DataFrame) -> DataFrame:
     """Only the chosen fetch of each league-season, with the html kept.
 
     The choice is made on a light projection; the page bodies are then
-    filtered by a size-checked broadcast semi-join, so no page body is shuffled.
+    filtered by a semi-join on the chosen ids.
     """
     ids = chosen_page_ids(pages)
     return pages.join(ids, "page_id", "left_semi")
