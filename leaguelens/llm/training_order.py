@@ -2,9 +2,10 @@
 
 Documents are encoded one after the other, each with its end token, and cut into sequences of fixed
 length. A keyed Feistel network with cycle-walking permutes the sequence numbers, which gives every
-sequence its place in the training order without sorting by random keys. Shards hold equal ranges of
-places as 16-bit ids with a fixed stride, so a reader finds any place by arithmetic, reads on from
-there, and can resume after a stop.
+sequence its place in the training order without sorting by random keys. Tasks get more numbers than
+they can use, from the length of their texts, so that one pass of encoding is enough. Shards hold
+equal ranges of places as 16-bit ids with a fixed stride and without the unused places, so a reader
+finds any sequence by arithmetic, reads on from there, and can resume after a stop.
 """
 
 from __future__ import annotations
@@ -14,10 +15,13 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from leaguelens.llm.batches import ROWS_PER_BATCH
 from leaguelens.llm.storage import new_folder, stored
@@ -25,7 +29,11 @@ from leaguelens.llm.tokens import encoding, tokenizer_folder
 
 END, PADDING = 1, 0
 ROUNDS = 4
-INDEX = "slot long, shard int, byte_offset long, n_tokens int, doc_ids array<long>"
+#: A sequence with its place, before and after it is written.
+PLACED = "shard int, place long, ids binary, doc_ids array<long>"
+WRITTEN = "shard int, byte_offset long, n_tokens int, doc_ids array<long>"
+#: Sequences of one Arrow batch.
+AT_ONCE = 256
 
 
 class TrainingOrder:
@@ -69,41 +77,47 @@ def _sequences(batches: Iterator[pa.RecordBatch], folder: str, length: int) -> I
 
 
 def write_training_order(
-    documents: DataFrame, folder: str, length: int = 2048, per_shard: int = 8192, key: int = 0, tokenizer: str | None = None
+    documents: DataFrame, folder: str, length: int = 2048, places_per_shard: int = 32_768, key: int = 0, tokenizer: str | None = None
 ) -> DataFrame:
     """Write all documents as shards below ``folder`` and return where each sequence lies.
 
-    The texts are encoded twice, first to count the sequences, then to write them, which needs less
-    disk than to keep them in between. The second pass stops if a partition has changed. A shard
-    gets its name when it is complete, so repeated tasks do no harm. Null texts have only an end
-    token; a sequence that is not full is padded with 0.
+    ``slot`` counts the sequences in training order from 0. No text has more tokens than bytes, which
+    bounds the sequences of each partition before any text is encoded; usually about a quarter of the
+    places are taken. A shard gets its name when it is complete, so repeated tasks do no harm. Null
+    texts have only an end token; a sequence that is not full is padded with 0.
     """
     vocabulary = tokenizer_folder(tokenizer)
     documents.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = sum(1 for _ in _sequences(batches, vocabulary, length))
-        yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "n": [n]})
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        most = sum(b.num_rows + (pc.sum(pc.binary_length(b.column(1))).as_py() or 0) for b in batches)
+        yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "n": [-(-most // length)]})
 
-    counts = {r.part: r.n for r in texts.mapInArrow(count, "part long, n long").collect()}
-    first = dict(zip(sorted(counts), np.cumsum([0, *(counts[p] for p in sorted(counts))]).tolist(), strict=False))
-    total = sum(counts.values())
+    room = {r.part: r.n for r in texts.mapInArrow(measure, "part long, n long").collect()}
+    first = dict(zip(sorted(room), np.cumsum([0, *(room[p] for p in sorted(room))]).tolist(), strict=False))
+    total = sum(room.values())
     order = TrainingOrder(total, key)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, n = TaskContext.get().partitionId(), 0
-        slots = order.slots(first[part] + np.arange(counts[part]))
-        for ids, docs in _sequences(batches, vocabulary, length):
-            if n == len(slots):
-                break
-            row = {"shard": [slots[n] // per_shard], "slot": [slots[n]], "ids": [ids.tobytes()], "doc_ids": [docs]}
-            n += 1
-            yield pa.RecordBatch.from_pydict(row, schema=placed_schema)
-        if n != len(slots):
-            raise RuntimeError(f"partition {part} changed between counting and writing")
-
-    placed_schema = pa.schema([("shard", pa.int32()), ("slot", pa.int64()), ("ids", pa.binary()), ("doc_ids", pa.list_(pa.int64()))])
+        part, rows = TaskContext.get().partitionId(), []
+        places = order.slots(first[part] + np.arange(room[part])).tolist()
+
+        def taken() -> pa.RecordBatch:
+            columns = [pa.array(x, f.type) for x, f in zip(zip(*rows, strict=True), placed_schema, strict=True)]
+            rows.clear()
+            return pa.RecordBatch.from_arrays(columns, schema=placed_schema)
+
+        for n, (ids, docs) in enumerate(_sequences(batches, vocabulary, length)):
+            if n == len(places):
+                raise RuntimeError(f"partition {part} changed between measuring and writing")
+            rows.append((places[n] // places_per_shard, places[n], ids.tobytes(), docs))
+            if len(rows) == AT_ONCE:
+                yield taken()
+        if rows:
+            yield taken()
+
+    placed_schema = to_arrow_schema(StructType.fromDDL(PLACED))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(folder)
@@ -113,38 +127,43 @@ def write_training_order(
         def finish() -> None:
             if out:
                 out.close()
-                files.move(own, f"{root}/shard-{shard:06d}.bin")
+                files.move(own, f"{root}/shard-{shard:09d}.bin")
 
         for batch in batches:
-            rows = batch.to_pydict()
-            for number, ids in zip(rows["shard"], rows["ids"], strict=True):
+            offsets, sizes = [], []
+            for number, ids in zip(batch.column("shard").to_pylist(), batch.column("ids").to_pylist(), strict=True):
                 if number != shard:
                     finish()
                     shard, own = number, f"{root}/.{uuid4().hex}"
                     out = files.open_output_stream(own)
+                offsets.append(out.tell())
+                sizes.append(len(ids) // 2)
                 out.write(ids.ljust(2 * length, bytes([PADDING])))
-            offsets = [slot % per_shard * 2 * length for slot in rows["slot"]]
-            sizes = [len(ids) // 2 for ids in rows["ids"]]
-            yield pa.RecordBatch.from_arrays([
-                batch.column("slot"), batch.column("shard"), pa.array(offsets, pa.int64()), pa.array(sizes, pa.int32()), batch.column("doc_ids"),
-            ], ["slot", "shard", "byte_offset", "n_tokens", "doc_ids"])
+            columns = [batch.column("shard"), pa.array(offsets, pa.int64()), pa.array(sizes, pa.int32()), batch.column("doc_ids")]
+            yield pa.RecordBatch.from_arrays(columns, ["shard", "byte_offset", "n_tokens", "doc_ids"])
         finish()
 
-    placed = texts.mapInArrow(place, "shard int, slot long, ids binary, doc_ids array<long>")
-    ranges = placed.repartitionById(1 + total // per_shard, F.col("shard")).sortWithinPartitions("slot")
-    return stored(ranges.mapInArrow(write, INDEX), "training-order")
+    ranges = texts.mapInArrow(place, PLACED).repartitionById(1 + total // places_per_shard, F.col("shard"))
+    written = stored(ranges.sortWithinPartitions("shard", "place").mapInArrow(write, WRITTEN), "training-order")
+    # one row for each shard of some thousand sequences: small enough for one window and for every task
+    before = F.sum("count").over(Window.orderBy("shard")) - F.col("count")
+    shards = written.groupBy("shard").count().select("shard", before.alias("before"))
+    slot = F.col("before") + (F.col("byte_offset") / (2 * length)).cast("long")
+    return written.join(F.broadcast(shards), "shard").select(slot.alias("slot"), *written.columns)
 
 
-def read_sequences(folder: str, start: int, length: int = 2048, per_shard: int = 8192) -> Iterator[np.ndarray]:
-    """Sequences in training order from place ``start`` on."""
+def read_sequences(folder: str, start: int, length: int = 2048) -> Iterator[np.ndarray]:
+    """Sequences in training order from slot ``start`` on."""
     files, root = FileSystem.from_uri(folder)
-    shard, at = divmod(start, per_shard)
-    while files.get_file_info(path := f"{root}/shard-{shard:06d}.bin").is_file:
-        with files.open_input_file(path) as source:
-            source.seek(at * 2 * length)
-            while ids := source.read(2 * length):
-                yield np.frombuffer(ids, np.uint16)
-        shard, at = shard + 1, 0
+    shards = [f for f in files.get_file_info(FileSelector(root)) if f.base_name.startswith("shard-")]
+    skip = start * 2 * length
+    for shard in sorted(shards, key=lambda f: f.base_name):
+        if skip < shard.size:
+            with files.open_input_file(shard.path) as source:
+                source.seek(skip)
+                while ids := source.read(2 * length):
+                    yield np.frombuffer(ids, np.uint16)
+        skip = max(0, skip - shard.size)
 
 
 def training_shards(documents: DataFrame, **options: int) -> DataFrame:
