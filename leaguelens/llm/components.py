@@ -15,8 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     the component of that one, so long chains shorten by half. Rounds are stored, and the last one
     changes nothing. Nodes without links are not in the result.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).where("a is not null and b is not null").distinct()
-    both = stored(both, "links")
+    ways = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    both = stored(links.where("a is not null and b is not null").select(ways).distinct(), "links")
     found = both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("component"))
     found = stored(found, "components")
     while True:

@@ -102,7 +102,8 @@ def _first_links(lists: DataFrame, sets: DataFrame, similarity: float) -> DataFr
 
 
 def _further_links(lists: DataFrame, sets: DataFrame, parts: DataFrame, similarity: float, least: int) -> DataFrame:
-    """Compare classes outside the main component of a posting list with all others of the list.
+    """Compare classes outside the main component of a posting list with all others of the list, and
+    return the components (a, b) that similar classes of theirs join.
 
     Two classes are compared in the first list they share. The work on a long list is dealt out in
     blocks: its outsiders are split, and all members go to each part.
@@ -128,11 +129,12 @@ def _further_links(lists: DataFrame, sets: DataFrame, parts: DataFrame, similari
         & _alike(F.col("shingles_a"), F.col("shingles_b"), similarity)
     )
     met = a.join(b, (a["value"] == b["value"]) & (a["block"] == b["block"]) & compared)
-    return met.select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
+    return met.select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))
 
 
-def _links(classes: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
-    """Links that connect every two classes which a chain of similar classes connects."""
+def _joined_classes(classes: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """``class`` and its ``component``: the smallest class that a chain of similar classes leads to.
+    Classes that are similar to no other may be missing."""
     least = least_agreement(similarity)
     posted = stored(_posted(classes, least), "posted")
     sets = map_texts(
@@ -142,9 +144,11 @@ def _links(classes: DataFrame, texts: DataFrame, size: int, similarity: float) -
     sets = sets.groupBy(F.col("doc_id").alias("class")).agg(F.first("shingles").alias("shingles"))
     sets = stored(posted.join(sets, "class"), "sets")
     lists = sets.select("class", F.explode("values").alias("value"))
-    first = stored(_first_links(lists, sets, similarity), "links")
-    parts = connected_components(first).withColumnRenamed("node", "class")
-    return first.union(_further_links(lists, sets, parts, similarity, least))
+    parts = connected_components(_first_links(lists, sets, similarity)).withColumnRenamed("node", "class")
+    merged = connected_components(_further_links(lists, sets, parts, similarity, least)).withColumnRenamed("component", "wider")
+    # a class without a link of its own in the first round can still be an end of a further one
+    ends = sets.select("class").join(parts, "class", "left").withColumn("node", F.coalesce("component", "class"))
+    return ends.join(merged, "node", "left").select("class", F.coalesce("wider", "node").alias("component"))
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -162,8 +166,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, similarity: float = 0.8
     linked = rows.where("n_shingles > 0 and doc_id is not null")
     classes = stored(linked.groupBy("set_key").agg(F.min("doc_id").alias("class"), F.first("coordinates").alias("coordinates")), "classes")
     one_set = classes.groupBy("class").agg(F.first("coordinates").alias("coordinates"))
-    links = _links(one_set, documents, size, similarity)
-    joined = connected_components(links).withColumnRenamed("node", "class")
+    joined = _joined_classes(one_set, documents, size, similarity)
     of_set = classes.join(joined, "class", "left").select("set_key", F.coalesce("component", "class").alias("component_id"))
     found = rows.withColumn("set_key", F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("set_key")))
     component = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
