@@ -127,8 +127,9 @@ def _flag_late(rows: DataFrame, delay_seconds: int) -> DataFrame:
     )
 
 
-def encode_messages(stats: DataFrame, key: str = "team_name") -> DataFrame:
-    """Rows as (key, value) messages: UTF-8 JSON with every field, NULLs written as null."""
+def encode_messages(stats: DataFrame, key: str = "team_name", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows as (key, value) messages: UTF-8 JSON with every field, NULLs written as null.
+    The columns of ``keep`` stand before them."""
     options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    return stats.select(F.col(key).cast("string").alias("key"),
+    return stats.select(*keep, F.col(key).cast("string").alias("key"),
                         F.to_json(F.struct(*[F.col(c) for c in stats.columns]), options).alias("value"))

@@ -22,7 +22,7 @@ FIRST_LANDING = ["msg_offset", "topic_partition", "arrival_ts"]
 
 def start_dedup(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     def store_partials(batch: DataFrame, batch_id: int) -> None:
-        upsert.write_batch(dedup_messages(batch), table_path, batch_id)
+        upsert.write_batch(dedup_messages(batch), table_path, batch_id, _fold)
 
     writer = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
               .foreachBatch(store_partials))
@@ -31,8 +31,11 @@ def start_dedup(stream: DataFrame, table_path: str, checkpoint: str, available_n
 
 
 def read_dedup(spark: SparkSession, table_path: str) -> DataFrame:
-    """Fold the stored partials into one row per distinct content."""
-    partials = spark.read.parquet(table_path)
+    """One row per distinct content, folded from the stored partials."""
+    return _fold(upsert.read_batches(spark, table_path))
+
+
+def _fold(partials: DataFrame) -> DataFrame:
     folded = partials.groupBy(*CONTENT).agg(
         F.min_by(F.struct(*FIRST_LANDING), "msg_offset").alias("_first"),
         F.sum("copies").alias("copies"))

@@ -33,7 +33,7 @@ def _fanout(table_path: str, messages_path: str | None, preview: bool):
         try:
             upsert.write_batch(batch, table_path, batch_id)
             if messages_path:
-                upsert.write_batch(events.encode_messages(batch), messages_path, batch_id)
+                upsert.write_batch(events.encode_messages(batch, keep=("window_start",)), messages_path, batch_id)
             if preview:
                 batch.show(20, truncate=False)
         finally:
@@ -74,13 +74,17 @@ def start_upsert(stream: DataFrame, table_path: str, checkpoint: str, available_
                  state_partitions: int | None = None) -> StreamingQuery:
     """Merge every changed window-team row into a table keyed by (window_start, team_name)."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert.write_batch(batch.select(*events.WINDOW_STATS_COLUMNS), table_path, batch_id)
+        upsert.write_batch(batch.select(*events.WINDOW_STATS_COLUMNS), table_path, batch_id, _current)
 
     writer = (windowed(stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(merge))
     return _start(writer, available_now, state_partitions, stream.sparkSession)
 
 
+def _current(rows: DataFrame) -> DataFrame:
+    return upsert.current_rows(rows, ["window_start", "team_name"])
+
+
 def read_appended(spark, table_path: str) -> DataFrame:
     """All window rows appended so far."""
     return spark.read.parquet(table_path).select(*events.WINDOW_STATS_COLUMNS)
@@ -88,8 +92,7 @@ def read_appended(spark, table_path: str) -> DataFrame:
 
 def read_upserted(spark, table_path: str) -> DataFrame:
     """The current value of every window-team row."""
-    current = upsert.read_current(spark, table_path, ["window_start", "team_name"])
-    return current.select(*events.WINDOW_STATS_COLUMNS)
+    return _current(upsert.read_batches(spark, table_path)).select(*events.WINDOW_STATS_COLUMNS)
 
 
 def start_preview(stream: DataFrame, sink: str = "console", name: str = "window_stats_preview",

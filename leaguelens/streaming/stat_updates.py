@@ -72,7 +72,7 @@ def start_latest(stream: DataFrame, table_path: str, checkpoint: str, available_
     replaces a newer one whatever the arrival order.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert.write_batch(latest_per_team(batch), table_path, batch_id)
+        upsert.write_batch(latest_per_team(batch), table_path, batch_id, _current)
 
     writer = (messages.decode_stat_updates(stream).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint).foreachBatch(merge))
@@ -80,6 +80,9 @@ def start_latest(stream: DataFrame, table_path: str, checkpoint: str, available_
     return writer.start()
 
 
+def _current(rows: DataFrame) -> DataFrame:
+    return upsert.current_rows(rows, ["team_name"], order=["event_time", "msg_offset"])
+
+
 def read_latest(spark, table_path: str) -> DataFrame:
-    current = upsert.read_current(spark, table_path, ["team_name"], order=["event_time", "msg_offset"])
-    return current.select("team_name", *LATEST_FIELDS)
+    return _current(upsert.read_batches(spark, table_path)).select("team_name", *LATEST_FIELDS)

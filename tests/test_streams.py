@@ -1,37 +1,19 @@
-"""Streams replayed over whole tables (with a restart) give the batch results."""
+"""Streams over whole landed tables give the batch results, also when files land between two runs."""
 
 from __future__ import annotations
 
-import os
-import sys
-import tempfile
-
 import pytest
-from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
-replay = __import__("_checks.streaming.replay", fromlist=["replay"])
-events = __import__("leaguelens.operators.events", fromlist=["events"])
-match_events = __import__("leaguelens.plans.match_events", fromlist=["match_events"])
-
-
-@pytest.fixture(scope="module")
-def spark():
-    session = (SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false")
-               .config("spark.sql.shuffle.partitions", "8").getOrCreate())
-    session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="stream-tests-"))
-    return session
+from leaguelens.operators import events
+from leaguelens.plans import match_events, training
+from leaguelens.sources import messages
+from leaguelens.streaming import jobs, stat_updates, upsert
 
 
 @pytest.fixture(scope="module")
-def data_dir():
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return os.path.join(root, "sf0.01")
+def data_dir(sf_dir):
+    return sf_dir
 
 
 def _rows(df, cols):
@@ -40,14 +22,14 @@ def _rows(df, cols):
 
 
 def test_dedup_stream_equals_batch(spark, data_dir):
-    stream = replay.match_event_dedup_stream(spark, data_dir)
+    stream = jobs.match_event_dedup_stream(spark, data_dir)
     batch = match_events.match_event_dedup(spark, data_dir)
     cols = ["msg_offset", "copies"]
     assert _rows(stream, cols) == _rows(batch, cols)
 
 
 def test_latest_stream_equals_batch(spark, data_dir):
-    stream = replay.team_stat_latest(spark, data_dir)
+    stream = jobs.team_stat_latest(spark, data_dir)
     batch = match_events.team_stat_latest_batch(spark, data_dir)
     assert _rows(stream, stream.columns) == _rows(batch, stream.columns)
 
@@ -65,7 +47,7 @@ def test_window_streams_within_late_bounds(spark, data_dir):
     bounds = f.join(o, same_key(f, o), "left").select(
         F.col("f.window_start").alias("b_start"), F.col("f.team_name").alias("b_team"),
         F.col("f.events_count").alias("hi"), F.coalesce(F.col("o.events_count"), F.lit(0)).alias("lo"))
-    for produce in (replay.window_stats_upsert_stream, replay.match_stats_stream):
+    for produce in (jobs.window_stats_upsert_stream, jobs.match_stats_stream):
         got = produce(spark, data_dir)
         assert got.groupBy(*key).count().where("count > 1").count() == 0
         checked = got.join(bounds, (got["window_start"] == bounds["b_start"])
@@ -75,13 +57,13 @@ def test_window_streams_within_late_bounds(spark, data_dir):
 
 
 def test_append_stream_emits_only_closed_windows(spark, data_dir):
-    got = replay.match_stats_stream(spark, data_dir)
+    got = jobs.match_stats_stream(spark, data_dir)
     parsed = match_events.match_event_validation(spark, data_dir).agg(F.max("event_time")).first()[0]
     assert got.where(F.col("window_end") > F.lit(parsed) - F.expr("INTERVAL 10 MINUTES")).count() == 0
 
 
 def test_scoring_stream_keeps_every_update(spark, data_dir):
-    got = replay.stat_update_scoring_stream(spark, data_dir)
+    got = jobs.stat_update_scoring_stream(spark, data_dir)
     total = spark.read.parquet(f"{data_dir}/stat_updates.parquet").count()
     assert got.count() == total and got.select("msg_offset").distinct().count() == total
     bad = got.where(~F.col("scorable"))
@@ -90,20 +72,30 @@ def test_scoring_stream_keeps_every_update(spark, data_dir):
 
 
 def test_published_messages_equal_appended_rows(spark, data_dir):
-    import glob
-
-    from leaguelens.session import Workspace
-    got = replay.match_stats_stream(spark, data_dir)
-    runs = sorted(glob.glob(Workspace.for_session(spark, data_dir).stream("match_stats") + "/run-*"),
-                  key=lambda p: os.path.getmtime(p))
-    messages = spark.read.parquet(f"{runs[-1]}/messages")
-    parsed = messages.select(F.from_json("value", got.schema, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
-                             .alias("r")).select("r.*")
+    got = jobs.match_stats_stream(spark, data_dir)
+    published = jobs.window_stats_publish_stream(spark, data_dir)
+    parsed = published.select(F.from_json("value", got.schema, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+                              .alias("r")).select("r.*")
     assert _rows(parsed, got.columns) == _rows(got, got.columns)
 
 
+def test_later_files_are_taken_in_once(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "SNAPSHOT_EVERY", 2)  # so that whole tables are written between the runs
+    for table in ("match_events", "stat_updates"):
+        rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
+        for part in range(3):
+            landed = rows.where(F.pmod(F.hash("msg_offset"), F.lit(3)) == part)
+            landed.write.mode("append").parquet(f"{tmp_path}/{table}.parquet")
+            stream = jobs.match_event_dedup_stream if table == "match_events" else jobs.team_stat_latest
+            got = stream(spark, str(tmp_path))
+    latest = match_events.team_stat_latest_batch(spark, data_dir)
+    assert _rows(got, got.columns) == _rows(latest, got.columns)
+    distinct = jobs.match_event_dedup_stream(spark, str(tmp_path))
+    assert _rows(distinct, ["msg_offset", "copies"]) == _rows(match_events.match_event_dedup(spark, data_dir), ["msg_offset", "copies"])
+
+
 def test_append_stream_emits_every_closed_window(spark, data_dir):
-    got = replay.match_stats_stream(spark, data_dir)
+    got = jobs.match_stats_stream(spark, data_dir)
     latest = match_events.match_event_validation(spark, data_dir).agg(F.max("event_time")).first()[0]
     late = match_events.late_event_audit(spark, data_dir).select("msg_offset")
     raw = spark.read.parquet(f"{data_dir}/match_events.parquet")
@@ -115,10 +107,7 @@ def test_append_stream_emits_every_closed_window(spark, data_dir):
 
 
 def test_stream_scores_equal_batch_scores(spark, data_dir):
-    training = __import__("leaguelens.plans.training", fromlist=["training"])
-    messages = __import__("leaguelens.sources.messages", fromlist=["messages"])
-    stat_updates = __import__("leaguelens.streaming.stat_updates", fromlist=["stat_updates"])
-    stream = replay.stat_update_scoring_stream(spark, data_dir)
+    stream = jobs.stat_update_scoring_stream(spark, data_dir)
     model = training.serving_model(spark, data_dir)
     updates = spark.read.parquet(f"{data_dir}/stat_updates.parquet")
     batch = stat_updates.score_updates(messages.decode_stat_updates(updates, with_complete=True), model)
