@@ -80,9 +80,5 @@ def forest_of(model: PipelineModel):
     return model.stages[-1]
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
-
-
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)

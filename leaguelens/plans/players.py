@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leaguelens.functions.columns import confidence_text, season_label, season_start_year
-from leaguelens.models import forest
+from leaguelens.models import forest, registry
 from leaguelens.operators import forecasts
 from leaguelens.operators import players as ops
 from leaguelens.operators import prep
@@ -22,8 +22,9 @@ from leaguelens.session import Workspace, prepare
 from leaguelens.sources import pages as page_source
 from leaguelens.sources.roster import roster_positions
 from leaguelens.sources.storage import write_and_reload
-from leaguelens.sources.tables import Tables
+from leaguelens.sources.tables import Tables, tables_state
 
+INPUTS = ["season_pages", "roster_snapshots"]
 LIVE_SEASON = "2025/2026"
 TRAINING_MINUTES = 1000.0
 SCORING_MINUTES = 500.0
@@ -215,10 +216,11 @@ def live_scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_player_forest(d: PageData, ws: Workspace, settings: forest.ForestSettings):
+    inputs = tables_state(d.spark, d.data_dir, INPUTS)
     train = write_and_reload(d.training_matrix, ws.table("player_training_matrix"))
     weighted = prep.with_balanced_weights(train)
     model = forest.player_pipeline(PLAYER_FEATURES, settings).fit(weighted)
-    forest.save_model(model, ws.model("player_forest"))
+    registry.save_model(d.spark, ws, "player_forest", inputs, model)
     return train, model
 
 
@@ -239,11 +241,9 @@ def player_forest_training(spark: SparkSession, data_dir: str,
 
 
 def _player_model(d: PageData, ws: Workspace):
-    path = ws.model("player_forest")
-    try:
-        return forest.load_model(path)
-    except Exception:
-        return _fit_player_forest(d, ws, forest.PLAYER_FOREST)[1]
+    """The player forest saved for the pages and rosters as they are now, fitted first if there is none."""
+    path = registry.saved_model_path(d.spark, ws, "player_forest", tables_state(d.spark, d.data_dir, INPUTS))
+    return forest.load_model(path) if path else _fit_player_forest(d, ws, forest.PLAYER_FOREST)[1]
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaguelens.models import forest
+from leaguelens.models import forest, registry
 from leaguelens.models.evaluation import auc_by_group, class_metrics
 from leaguelens.operators import prep
 from leaguelens.operators.joins import with_single_row
@@ -17,8 +17,10 @@ from leaguelens.operators.team_features import SERVING_FEATURES, TEAM_FEATURES
 from leaguelens.plans.league_tables import team_training_table_frame
 from leaguelens.session import Workspace, prepare
 from leaguelens.sources.storage import read_stored, write_and_reload, write_table
+from leaguelens.sources.tables import tables_state
 
 TEAM_KEY = ["league", "season", "team_name"]
+INPUTS = ["player_seasons", "team_matches", "standings_rows"]
 SPLIT_SEED = 42
 TEST_FRACTION = 0.2
 
@@ -83,9 +85,11 @@ def team_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_and_report(spark: SparkSession, data_dir: str, features: list[str], model_name: str,
-                    settings: forest.ForestSettings) -> tuple[PipelineModel, DataFrame]:
-    """Fit a team pipeline on the hash split, save it, and append its metrics to the runs table."""
+                    settings: forest.ForestSettings) -> tuple[str, DataFrame]:
+    """Fit a team pipeline on the hash split, save it with its scores of all complete rows, and append
+    its metrics to the runs table. Returns the folder of the model and the row of the run."""
     ws = Workspace.for_session(spark, data_dir)
+    inputs = tables_state(spark, data_dir, INPUTS)
     table = stored_training_table(spark, data_dir)
     labelled = table.where(F.col("label").isNotNull())
     complete = prep.complete_rows(labelled, features)
@@ -93,7 +97,8 @@ def _fit_and_report(spark: SparkSession, data_dir: str, features: list[str], mod
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     model = forest.team_pipeline(features, settings).fit(train)
-    forest.save_model(model, ws.model(model_name))
+    scores = forest.score(model, prep.complete_rows(table, features, label=None), [*TEAM_KEY, *features])
+    path = registry.save_model(spark, ws, model_name, inputs, model, scores)
 
     scored = forest.score(model, test, ["label"])
     counts = with_single_row(
@@ -117,7 +122,7 @@ def _fit_and_report(spark: SparkSession, data_dir: str, features: list[str], mod
     )
     runs_path = ws.table("model_runs")
     write_table(report, runs_path, mode="append")
-    return model, read_stored(spark, runs_path).where(F.col("run_id") == run_id)
+    return path, read_stored(spark, runs_path).where(F.col("run_id") == run_id)
 
 
 def team_forest_training(spark: SparkSession, data_dir: str,
@@ -136,26 +141,25 @@ def serving_forest_training(spark: SparkSession, data_dir: str,
                       "accuracy", "weighted_precision", "weighted_recall")
 
 
-def serving_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The saved serving model of this dataset, fitted first if none is stored yet."""
+def _saved(spark: SparkSession, data_dir: str, features: list[str], model_name: str) -> str:
+    """The folder of the model saved for the tables as they are now, fitted first if there is none."""
+    prepare(spark)
     ws = Workspace.for_session(spark, data_dir)
-    try:
-        return forest.load_model(ws.model("serving_forest"))
-    except Exception:
-        return _fit_and_report(spark, data_dir, SERVING_FEATURES, "serving_forest", forest.TEAM_FOREST)[0]
+    path = registry.saved_model_path(spark, ws, model_name, tables_state(spark, data_dir, INPUTS))
+    return path or _fit_and_report(spark, data_dir, features, model_name, forest.TEAM_FOREST)[0]
+
+
+def serving_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The serving model of this dataset."""
+    return forest.load_model(_saved(spark, data_dir, SERVING_FEATURES, "serving_forest"))
 
 
 def model_reload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the team model, load the stored copy, and compare both scores row by row."""
-    ws = Workspace.for_session(spark, data_dir)
-    fitted, _ = _fit_and_report(spark, data_dir, TEAM_FEATURES, "team_forest", forest.TEAM_FOREST)
-    reloaded = forest.load_model(ws.model("team_forest"))
-    table = stored_training_table(spark, data_dir)
-    rows = prep.complete_rows(table, TEAM_FEATURES, label=None)
-    # One pass: score with the fitted model, then with the stored one, side by side.
-    before = forest.score(fitted, rows, [*TEAM_KEY, *TEAM_FEATURES]).withColumnsRenamed(
+    """Load the saved team model and compare its scores with those it gave when it was fitted."""
+    path = _saved(spark, data_dir, TEAM_FEATURES, "team_forest")
+    before = read_stored(spark, registry.scores_path(path)).withColumnsRenamed(
         {"probability": "probability_before", "prediction": "prediction_before"})
-    both = forest.score(reloaded, before, [*TEAM_KEY, "probability_before", "prediction_before"]).withColumnsRenamed(
+    both = forest.score(forest.load_model(path), before, [*TEAM_KEY, "probability_before", "prediction_before"]).withColumnsRenamed(
         {"probability": "probability_after", "prediction": "prediction_after"})
     same = ((F.col("probability_before") == F.col("probability_after"))
             & (F.col("prediction_before") == F.col("prediction_after")))

@@ -24,6 +24,12 @@ def read_stored(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     return spark.read.format(fmt).load(path)
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether anything stands at ``path``, in whatever file system it names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def write_and_reload(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Materialize ``df`` once in a new folder below ``path`` and return the stored copy.
 

@@ -6,7 +6,10 @@ columns drift fails at the scan instead of producing silently retyped data.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SCHEMAS: dict[str, str] = {
@@ -67,6 +70,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(base_dir, name))
 
 
+def tables_state(spark: SparkSession, base_dir: str, names: list[str]) -> str:
+    """A text that changes whenever a file of these tables is added, removed or replaced."""
+    file = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
+    files = reduce(DataFrame.union, [read_table(spark, base_dir, name).select(*file) for name in names]).distinct()
+    count, total = files.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
+    return f"{count}:{total}"
+
+
 class Tables:
     """Lazy access to the landed tables of one dataset folder."""
 

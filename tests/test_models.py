@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from leaguelens.models import registry
 from leaguelens.plans import league_tables, players, serving, training
-from leaguelens.sources.tables import read_table
+from leaguelens.session import Workspace
+from leaguelens.sources.tables import read_table, tables_state
 
 
 def test_team_forest_accounts_for_every_labelled_row(spark, sf_dir):
@@ -26,6 +29,18 @@ def test_serving_forest_and_reload(spark, sf_dir):
     assert reload.count() > 0 and reload.where(~F.col("same")).count() == 0
 
 
+def test_saved_models_belong_to_the_tables_they_were_fitted_on(spark, tmp_path):
+    ws = Workspace.for_session(spark, str(tmp_path))
+    states = []
+    for _ in range(2):
+        spark.createDataFrame([("m",)], "match_id string").write.mode("append").parquet(f"{tmp_path}/team_matches.parquet")
+        states.append(tables_state(spark, str(tmp_path), ["team_matches"]))
+        assert registry.saved_model_path(spark, ws, "forest", states[-1]) is None
+        path = registry.save_model(spark, ws, "forest", states[-1], PipelineModel([]))
+        assert registry.saved_model_path(spark, ws, "forest", states[-1]) == path
+    assert states[0] != states[1]
+
+
 def test_training_split_is_stable_and_near_80_20(spark, sf_dir):
     first = {(r.league, r.season, r.team_name): r.split for r in training.training_split(spark, sf_dir).collect()}
     spark.conf.set("spark.sql.shuffle.partitions", "3")
