@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from leaguelens.llm.batches import map_texts
 from leaguelens.llm.licence_scan import WORD_BYTES
+from leaguelens.llm.storage import stored
 
 #: Words from one window to the next; a window holds two steps, a passage at most four.
 STEP = 16
@@ -28,7 +29,7 @@ LEAST_COSINE = 0.25
 #: Share of a passage that must stand in order in the text, alone and together with the answer.
 WHOLE, WITH_ANSWER = 0.8, 0.6
 ANSWER = 5
-#: Items that one scan of the documents looks for: with more, the space is too small to tell them apart.
+#: Passages that one scan of the documents looks for, on average. The space has a dimension for each.
 BLOCK = 250
 
 
@@ -126,10 +127,11 @@ def _index(documents: DataFrame, items: DataFrame) -> PassageIndex:
     every = documents.count()
     weights = np.log((every + 2) / (often + 1))
 
-    start = np.random.default_rng(3).standard_normal((len(words), min(RANK + EXTRA, len(words))))
+    rank = max(RANK, len(rows))
+    start = np.random.default_rng(3).standard_normal((len(words), min(rank + EXTRA, len(words))))
     basis = np.linalg.qr(_summed_products(items, words, weights, start))[0]
     values, turn = np.linalg.eigh(basis.T @ _summed_products(items, words, weights, basis))
-    space = basis @ turn[:, np.argsort(-values)[:RANK]]
+    space = basis @ turn[:, np.argsort(-values)[:rank]]
     points = []
     for _, passage in rows:
         ids = np.array([words[w] for w in passage], int)
@@ -142,13 +144,16 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     with the share of the passage in order (``overlap``) and the ``cosine`` that led to it.
 
     Items without id or words match nothing. The benchmark is looked for in blocks of about
-    ``BLOCK`` items, each with a scan of all documents, so neither table has to fit into one task.
+    ``BLOCK`` passages, each with a scan of all documents, so neither table has to fit into one task.
+    The passages of a long item can lie in several blocks; the pair gets the one with most overlap.
     """
-    items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    blocks = 1 + items.count() // BLOCK
+    items = benchmark.where("item_id is not null").select(F.col("item_id").cast("long"), "text")
+    cut = map_texts(items, lambda batch: [[[b" ".join(p) for p in passages_of(t)] for t in batch]], "passages array<binary>", ["item_id"])
+    passages = stored(cut.select("item_id", F.explode("passages").alias("text")).withColumn("place", F.rand(1)), "passages")
+    blocks = -(-passages.count() // BLOCK)
     leaks = documents.sparkSession.createDataFrame([], documents.select("doc_id").schema.add("item_id", "long").add("overlap", "double").add("cosine", "double"))
     for block in range(blocks):
-        index = _index(documents, items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block))
+        index = _index(documents, passages.where(F.floor(F.col("place") * blocks) == block).select("item_id", "text"))
         if index.passages:
             shared = documents.sparkSession.sparkContext.broadcast(index)
             found = map_texts(
@@ -156,4 +161,5 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 "leaks array<struct<item_id: long, overlap: double, cosine: double>>",
             )
             leaks = leaks.union(found.select("doc_id", F.inline("leaks")))
-    return leaks
+    best = leaks.groupBy("doc_id", "item_id").agg(F.max(F.struct("overlap", "cosine")).alias("best"))
+    return best.select("doc_id", "item_id", "best.overlap", "best.cosine")
