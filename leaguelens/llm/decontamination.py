@@ -3,15 +3,17 @@
 Benchmark passages are rows of a matrix of word weights; how rare a word is follows from all
 documents. A randomised singular value decomposition, whose products are summed up over the tasks
 that hold the passages, gives a small space for them. Windows of each document are projected into it
-and compared by cosine. What comes close is checked word by word: a passage counts as leaked if most
-of it stands in the document in the same order, or a good part together with its last words, which
-hold the answer. So changed words do not hide a copy.
+and compared by cosine. A window that weighs more than the passage counts as if it weighed as much,
+so the words around a short copy do not hide it, however rare they are. What comes close is checked
+word by word: a passage counts as leaked if most of it stands in the document in the same order, or a
+good part together with its last words, which hold the answer. So changed words do not hide a copy.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,8 @@ LEAST_COSINE = 0.25
 #: Share of a passage that must stand in order in the text, alone and together with the answer.
 WHOLE, WITH_ANSWER = 0.8, 0.6
 ANSWER = 5
+#: Steps of a text that are compared at once.
+AT_ONCE = 256
 #: Passages that one scan of the documents looks for, on average. The space has a dimension for each.
 BLOCK = 250
 
@@ -57,41 +61,60 @@ def common_in_order(passage: list[bytes], text: list[bytes]) -> int:
     return len(passage) - free.bit_count()
 
 
+def share_in_order(passage: list[bytes], region: list[bytes]) -> float:
+    """Share of the passage that stands in the region in order, or 0 if too few of its words do at all.
+
+    A short passage must stand within twice its length: over more text, common words meet its order by chance.
+    """
+    size = len(passage)
+    there = set(region)
+    if sum(word in there for word in passage) < WITH_ANSWER * size:
+        return 0.0
+    share = common_in_order(passage, region) / size
+    if size >= STEP or share < WITH_ANSWER:
+        return share
+    starts = range(0, max(1, len(region) - size + 1), max(1, size // 2))
+    return max(common_in_order(passage, region[i : i + 2 * size]) for i in starts) / size
+
+
 @dataclass
 class PassageIndex:
-    """Passages in the latent space; ``weights`` is the rarity of each known word."""
+    """Passages by the words they know. ``near`` has, for each word, what it adds to the product of a
+    window with each passage of length one in the latent space; ``squares`` are the squared weights of
+    the words, last that of an unknown one. A window counts at most as much as ``most`` of a passage."""
 
     items: list[int]
     passages: list[list[bytes]]
     words: dict[bytes, int]
-    weights: np.ndarray
-    unknown: float
-    space: np.ndarray
-    points: np.ndarray
+    near: np.ndarray
+    squares: np.ndarray
+    most: np.ndarray
 
     def candidates(self, words: list[bytes]) -> Iterator[tuple[int, int, float]]:
-        """Window starts and passages that are close to each other, with their cosine.
-
-        A window whose known words weigh too little cannot reach the cosine and is skipped.
-        """
-        known = np.array([i for i, w in enumerate(words) if w in self.words], int)
-        ids = np.array([self.words[words[i]] for i in known], int)
+        """Window starts and passages that are close to each other, with their cosine."""
+        ids = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
         steps = max(2, -(-len(words) // STEP))
-        inside = np.bincount(known // STEP, self.weights[ids] ** 2, steps)
-        others = np.bincount(np.arange(len(words)) // STEP, minlength=steps) - np.bincount(known // STEP, minlength=steps)
-        inside, total = (x[:-1] + x[1:] for x in (inside, inside + others * self.unknown**2))
-        for start in np.flatnonzero((inside > 0) & (inside >= LEAST_COSINE**2 * total)):
-            here = ids[np.searchsorted(known, start * STEP) : np.searchsorted(known, (start + 2) * STEP)]
-            cosine = self.points @ (self.space[here] * self.weights[here, None]).sum(0) / np.sqrt(total[start])
-            for passage in np.flatnonzero(cosine >= LEAST_COSINE):
-                yield int(start) * STEP, int(passage), float(min(cosine[passage], 1))
+        total = np.bincount(np.arange(len(words)) // STEP, self.squares[ids], steps)
+        length = np.sqrt(total[:-1] + total[1:])
+        for first in range(0, steps - 1, AT_ONCE):
+            own = ids[first * STEP : (first + AT_ONCE + 1) * STEP]
+            known = np.flatnonzero(own >= 0)
+            if len(known):
+                product = np.zeros((min(AT_ONCE + 1, steps - first), len(self.passages)), np.float32)
+                filled, starts = np.unique(known // STEP, return_index=True)
+                product[filled] = np.add.reduceat(self.near[own[known]], starts)
+                product = product[:-1] + product[1:]
+                here = length[first : first + AT_ONCE, None]
+                least = LEAST_COSINE * np.minimum(here, self.most).astype(np.float32)
+                for start, passage in np.argwhere((product >= least) & (product > 0)).tolist():
+                    yield (first + start) * STEP, passage, min(float(product[start, passage] / here[start, 0]), 1.0)
 
     def leaks(self, text: bytes | None) -> list[dict]:
         words, found = words_of(text), {}
         for start, number, cosine in self.candidates(words) if words else ():
             passage = self.passages[number]
             region = words[max(0, start - len(passage)) : start + 2 * STEP + len(passage)]
-            share = common_in_order(passage, region) / len(passage)
+            share = share_in_order(passage, region)
             answer = b" %b " % b" ".join(passage[-ANSWER:])
             if share >= WHOLE or share >= WITH_ANSWER and answer in b" %b " % b" ".join(region):
                 item = self.items[number]
@@ -132,11 +155,15 @@ def _index(documents: DataFrame, items: DataFrame) -> PassageIndex:
     basis = np.linalg.qr(_summed_products(items, words, weights, start))[0]
     values, turn = np.linalg.eigh(basis.T @ _summed_products(items, words, weights, basis))
     space = basis @ turn[:, np.argsort(-values)[:rank]]
-    points = []
+    points, lengths = [], []
     for _, passage in rows:
         ids = np.array([words[w] for w in passage], int)
-        points.append((space[ids] * weights[ids, None]).sum(0) / max(np.sqrt((weights[ids] ** 2).sum()), 1e-9))
-    return PassageIndex([i for i, _ in rows], [p for _, p in rows], words, weights, float(np.log(every + 2)), space, np.array(points))
+        lengths.append(max(np.sqrt((weights[ids] ** 2).sum()), 1e-9))
+        points.append((space[ids] * weights[ids, None]).sum(0) / lengths[-1])
+    near = (space * weights[:, None] @ np.array(points).reshape(len(rows), -1).T).astype(np.float32)
+    # fewer words than an answer are a phrase of any text: they must outweigh what stands around them
+    most = np.where([len(p) >= ANSWER for _, p in rows], lengths, np.inf)
+    return PassageIndex([i for i, _ in rows], [p for _, p in rows], words, near, np.append(weights, np.log(every + 2)) ** 2, most)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
