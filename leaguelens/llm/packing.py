@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from leaguelens.llm.batches import ROWS_PER_BATCH
 from leaguelens.llm.storage import stored
-from leaguelens.llm.tokens import encoding, tokenizer_folder
+from leaguelens.llm.tokens import token_ids, tokenizer_folder
 
 #: A part of one document in one sequence; ``ids`` are little-endian integers of four bytes.
 PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -116,9 +116,8 @@ def pack_documents(
     options = {"size": size, "most_open": most_open, "least_cut": least_cut}
 
     def whole(batch: pa.RecordBatch) -> Iterator[Piece]:
-        encode = encoding(folder).encode_to_numpy
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            ids = encode(text or "").astype("<u4", copy=False).tobytes() + END
+            ids = token_ids(folder, text).astype("<u4", copy=False).tobytes() + END
             yield doc, 0, len(ids) // WIDTH, ids
 
     def opened(batch: pa.RecordBatch) -> Iterator[Piece]:

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from leaguelens.llm.batches import ROWS_PER_BATCH
 from leaguelens.llm.storage import new_folder, stored
-from leaguelens.llm.tokens import encoding, tokenizer_folder
+from leaguelens.llm.tokens import token_ids, tokenizer_folder
 
 END, PADDING = 1, 0
 ROUNDS = 4
@@ -64,7 +64,7 @@ def _sequences(batches: Iterator[pa.RecordBatch], folder: str, length: int) -> I
     ids, docs = np.zeros(0, np.uint16), []
     for batch in batches:
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            own = encoding(folder).encode_to_numpy(text or "").astype(np.uint16)
+            own = token_ids(folder, text).astype(np.uint16)
             ids, docs = np.concatenate([ids, own, np.array([END], np.uint16)]), [*docs, doc]
             whole = len(ids) - len(ids) % length
             for at in range(0, whole, length):
