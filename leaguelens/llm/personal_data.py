@@ -27,10 +27,11 @@ from functools import lru_cache
 import ahocorasick
 from pyspark.sql import DataFrame
 
-from leaguelens.llm.batches import map_texts
+from leaguelens.llm.batches import ASCII_LOWER, map_texts
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "login", "secret")
+#: In any case, as in settings, source code, JSON and prose.
 CUES = ("password", "passwd", "token", "secret", "api_key", "apikey", "access_key")
 
 MAILBOX = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -39,7 +40,7 @@ DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 DIGIT_RUN = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"://([^\s/@:]+:[^\s/@]+)@")
-VALUE = re.compile(r"\s{0,3}[=:]\s{0,3}[\"']?([A-Za-z0-9+/_-]{8,})")
+VALUE = re.compile(r"[\"']?\s{0,3}[=:]\s{0,3}[\"']?([A-Za-z0-9+/_-]{8,})")
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16}(?![A-Za-z0-9])")
 
 Span = tuple[str, int, int]
@@ -47,10 +48,11 @@ Span = tuple[str, int, int]
 
 @lru_cache(maxsize=1)
 def _anchors() -> ahocorasick.Automaton:
+    """Finds anchors in texts with A-Z in lower case."""
     found = ahocorasick.Automaton()
     for digit in "0123456789":
         found.add_word(digit, ("digit", 1))
-    for text, name in (("@", "at"), ("+", "plus"), ("://", "scheme"), ("AKIA", "access key")):
+    for text, name in (("@", "at"), ("+", "plus"), ("://", "scheme"), ("akia", "access key")):
         found.add_word(text, (name, len(text)))
     for cue in CUES:
         found.add_word(cue, ("cue", len(cue)))
@@ -84,7 +86,8 @@ def find_spans(text: str) -> list[Span]:
         spans.append((kind, start, end))
         done[kind] = end
 
-    for last, (anchor, size) in _anchors().iter(text):
+    lower = text.encode().translate(ASCII_LOWER).decode()  # every character keeps its place
+    for last, (anchor, size) in _anchors().iter(lower):
         at = last - size + 1
         if anchor == "digit":
             if at >= done["dotted"]:
