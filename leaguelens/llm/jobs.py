@@ -12,6 +12,7 @@ from leaguelens.llm.packing import packing_layout
 from leaguelens.llm.personal_data import personal_data_report
 from leaguelens.llm.quality_model import score_quality
 from leaguelens.llm.quality_rules import apply_quality_rules
+from leaguelens.llm.shingle_join import joined_documents
 from leaguelens.llm.training_order import training_shards
 from leaguelens.sources.tables import table_path
 
@@ -63,3 +64,8 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold passages of benchmark items."""
     return find_leaks(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def overlapping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their runs of three words."""
+    return joined_documents(_read(spark, data_dir, "documents"), size=3, share=90)
