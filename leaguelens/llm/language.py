@@ -11,6 +11,7 @@ same, and the bytes of further alphabets share the rest.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -124,11 +125,13 @@ def learn_languages(documents: DataFrame, most_documents: int = 3000) -> Languag
     return LanguageModel.from_counts(order, language, *(total.column(c).to_numpy().astype(np.int64) for c in ("gram", "n")))
 
 
-def identify_languages(documents: DataFrame, learn_from: DataFrame, most_documents: int = 3000) -> DataFrame:
-    """The language of every document and how sure the choice is, from 0 to 1.
+def identify_languages(
+    documents: DataFrame, learn_from: DataFrame, most_documents: int = 3000, keep: Sequence[str] = ("doc_id",),
+) -> DataFrame:
+    """The language of every document and how sure the choice is, from 0 to 1, beside the columns of ``keep``.
 
-    Null texts and texts without a letter get ``und`` and 0, as does every text when ``learn_from``
-    (doc_id, text, lang) is empty.
+    Null texts and texts without a letter get ``und`` and 0. Other texts get null and 0 when no
+    language can be learned from ``learn_from`` (doc_id, text, lang).
     """
     model = documents.sparkSession.sparkContext.broadcast(learn_languages(learn_from, most_documents))
 
@@ -137,15 +140,17 @@ def identify_languages(documents: DataFrame, learn_from: DataFrame, most_documen
         rows = known.rows()  # made anew for each batch, so that it does not stay in memory
         found = []
         for text in texts:
-            if not known.languages or text is None or not has_letter(text):
+            if text is None or not has_letter(text):
                 found.append((UNKNOWN, 0.0))
+            elif not known.languages:
+                found.append((None, 0.0))
             else:
                 bits = known.code_lengths(text, rows)
                 best = int(bits.argmin())
                 found.append((known.languages[best], float(1 / np.exp2(np.clip(bits[best] - bits, -1000, 0)).sum())))
         return list(zip(*found, strict=True))
 
-    return map_texts(documents, identify, "lang_pred string, score double")
+    return map_texts(documents, identify, "lang_pred string, score double", keep)
 
 
 def identify_with_held_out(documents: DataFrame, folds: int = 3) -> DataFrame:
