@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguelens.llm.decontamination import find_leaks
@@ -16,25 +16,41 @@ from leaguelens.llm.storage import stored
 from leaguelens.sources.tables import table_path
 
 
+def _row_key() -> Column:
+    """A key of id and text, so that each row stands or falls by its own text."""
+    return F.unhex(F.md5(F.concat_ws(" ", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), "text")))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("doc_id", _row_key())
+
+
+def _rows(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The documents whose row key is (left_semi) or is not (left_anti) among the ids of ``keys``."""
+    rows = docs.select(_row_key().alias("doc_id"), F.struct("*").alias("row"))
+    return rows.join(keys.select("doc_id").distinct(), "doc_id", how)
+
+
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any language: null texts and texts without a letter."""
-    found = identify_languages(docs, docs).where(F.col("lang_pred") == UNKNOWN)
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents without any language, null texts and texts without a letter, and name the
+    language of documents that come without one. If no document names a language, it stays null."""
+    rows = docs.select("text", F.struct("*").alias("row"))
+    found = identify_languages(rows, docs, keep=["row"]).where(~F.col("lang_pred").eqNullSafe(UNKNOWN))
+    return found.select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row")).select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one of rows that repeat an id."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    rest = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    once = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return rest.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(once)
+    """Keep one document of each group of near duplicates, and one of rows that are equal in id and text."""
+    dropped = near_duplicates(_keyed(docs)).where(~F.col("kept")).select("doc_id")
+    repeated = _keyed(docs).groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = _rows(docs, repeated.join(dropped, "doc_id", "left_anti"), "left_semi").dropDuplicates(["doc_id"])
+    return _rows(docs, dropped.union(repeated), "left_anti").union(once).select("row.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    leaks = find_leaks(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    leaks = find_leaks(_keyed(docs), spark.read.parquet(table_path(sf_dir, "benchmark")))
+    return _rows(docs, leaks, "left_anti").select("row.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
