@@ -25,12 +25,6 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("doc_id", _row_key())
 
 
-def _rows(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """The documents whose row key is (left_semi) or is not (left_anti) among the ids of ``keys``."""
-    rows = docs.select(_row_key().alias("doc_id"), F.struct("*").alias("row"))
-    return rows.join(keys.select("doc_id").distinct(), "doc_id", how)
-
-
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any language, null texts and texts without a letter, and name the
     language of documents that come without one. If no document names a language, it stays null."""
@@ -42,15 +36,15 @@ def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one of rows that are equal in id and text."""
     dropped = near_duplicates(_keyed(docs)).where(~F.col("kept")).select("doc_id")
-    repeated = _keyed(docs).groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = _rows(docs, repeated.join(dropped, "doc_id", "left_anti"), "left_semi").dropDuplicates(["doc_id"])
-    return _rows(docs, dropped.union(repeated), "left_anti").union(once).select("row.*")
+    once = docs.groupBy(_row_key().alias("doc_id")).agg(F.first(F.struct(*docs.columns)).alias("row"))
+    return once.join(dropped, "doc_id", "left_anti").select("row.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
     leaks = find_leaks(_keyed(docs), spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return _rows(docs, leaks, "left_anti").select("row.*")
+    rows = docs.select(_row_key().alias("doc_id"), F.struct(*docs.columns).alias("row"))
+    return rows.join(leaks, "doc_id", "left_anti").select("row.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
