@@ -16,7 +16,8 @@ from leaguelens.operators.ranking import with_prefix_sum
 
 def auc_by_group(scored: DataFrame, group: list[str], score: str = "probability",
                  label: str = "label") -> DataFrame:
-    """Exact ROC AUC per group: (group..., auc, positives, negatives).
+    """Exact ROC AUC per group: (group..., auc, positives, negatives). Without ``group`` there is one
+    row for all, also if nothing is scored.
 
     Scores are grouped into distinct values with their positive and negative
     counts; a running count of negatives below each score gives the correctly
@@ -28,8 +29,8 @@ def auc_by_group(scored: DataFrame, group: list[str], score: str = "probability"
     )
     per_score = with_prefix_sum(per_score, group, [score], "_neg", "_neg_below")
     totals = per_score.groupBy(*group).agg(
-        F.sum("_pos").alias("positives"),
-        F.sum("_neg").alias("negatives"),
+        F.coalesce(F.sum("_pos"), F.lit(0)).alias("positives"),
+        F.coalesce(F.sum("_neg"), F.lit(0)).alias("negatives"),
         F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") * 0.5)).alias("_good"),
     )
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),

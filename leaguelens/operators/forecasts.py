@@ -99,7 +99,7 @@ def auc_report(forecasts: DataFrame, tables: DataFrame) -> DataFrame:
     """AUC of probabilities against outcomes per league and overall (league NULL)."""
     rows = with_outcomes(forecasts, tables).where(F.col("probability").isNotNull())
     per_league = auc_by_group(rows, ["league"], "probability", "outcome")
-    overall = auc_by_group(rows.withColumn("league", F.lit(None).cast("string")), ["league"], "probability", "outcome")
+    overall = auc_by_group(rows, [], "probability", "outcome").withColumn("league", F.lit(None).cast("string"))
     return per_league.unionByName(overall)
 
 

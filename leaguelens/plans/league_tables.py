@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from leaguelens.operators import standings, team_features
 from leaguelens.session import Workspace, prepare
 from leaguelens.sources import standings_csv
-from leaguelens.sources.storage import write_and_reload, write_table
+from leaguelens.sources.published import publish
+from leaguelens.sources.storage import write_table
 from leaguelens.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -65,8 +66,8 @@ def team_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the team-season training table, store it (replacing earlier output) and return it."""
     prepare(spark)
     ws = Workspace.for_session(spark, data_dir)
-    stored = write_and_reload(team_training_table_frame(spark, data_dir), ws.table("team_training"))
-    log.info("team training table: %d rows written to %s", stored.count(), ws.table("team_training"))
+    stored = publish(team_training_table_frame(spark, data_dir), ws, "team_training_table")
+    log.info("team training table: %d rows written", stored.count())
     return stored
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leaguelens.operators import forecasts, indexing, standings, telemetry
 from leaguelens.operators.form import last_n_form
 from leaguelens.session import Workspace, prepare
-from leaguelens.sources import standings_csv
+from leaguelens.sources import csv_files, standings_csv
 from leaguelens.sources.storage import write_table
 from leaguelens.sources.tables import Tables
 
@@ -123,8 +123,8 @@ def standings_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted = standings_csv.accepted_lines(lines)
     indexed = indexing.index_standings(accepted, indexing.team_dimension(accepted))
     folder = ws.files("standings_index_csv")
-    standings_csv.write_csv(indexed, folder)
-    return spark.read.schema(indexed.schema).option("header", True).csv(folder)
+    csv_files.write_csv(indexed, folder)
+    return csv_files.read_csv(spark, folder, indexed.schema)
 
 
 def standings_invariant_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,7 +106,7 @@ def _fit_and_report(spark: SparkSession, data_dir: str, features: list[str], mod
         split.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
                   F.count_if(F.col("split") == "test").alias("test_rows")))
     counts = counts.withColumn("skipped_rows", F.col("_labelled") - F.col("train_rows") - F.col("test_rows"))
-    auc = auc_by_group(scored.withColumn("_all", F.lit(1)), ["_all"]).select("auc")
+    auc = auc_by_group(scored, []).select("auc")
     metrics = class_metrics(scored).drop("evaluated")
     run_id = str(uuid.uuid4())
     report = with_single_row(with_single_row(counts.drop("_labelled"), auc), metrics).select(
@@ -117,8 +117,7 @@ def _fit_and_report(spark: SparkSession, data_dir: str, features: list[str], mod
         F.lit(settings.max_depth).cast("int").alias("max_depth"),
         F.lit(settings.min_instances_per_node).cast("int").alias("min_instances_per_node"),
         "train_rows", "test_rows", "skipped_rows",
-        F.coalesce("auc", F.lit(None).cast("double")).alias("auc"),
-        "accuracy", "weighted_precision", "weighted_recall",
+        "auc", "accuracy", "weighted_precision", "weighted_recall",
     )
     runs_path = ws.table("model_runs")
     write_table(report, runs_path, mode="append")

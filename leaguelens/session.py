@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: UTC event time and adaptive execution.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -31,8 +32,10 @@ def build_session(app_name: str = "leaguelens", master: str | None = None, **con
 
 
 def prepare(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC (every timestamp the jobs read or write is UTC), and let
-    adaptive execution coalesce the partitions of cached lookup sides."""
+    """Pin the session time zone to UTC (every timestamp the jobs read or write is UTC), take the last
+    value where a JSON message repeats a key, and let adaptive execution coalesce the partitions of
+    cached lookup sides."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
 

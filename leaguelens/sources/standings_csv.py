@@ -1,4 +1,4 @@
-"""Historical standings files: typing raw lines against the fixed schema, and CSV output.
+"""Historical standings files: typing raw lines against the fixed schema.
 
 Each landed line carries its 13 fields as text. A line is typed field by field
 with built-in expressions; a field that does not fit makes the whole line a
@@ -77,11 +77,6 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_csv_inferred(spark, path: str) -> DataFrame:
-    """Read comma-separated files with a header row, inferring column types (one extra pass)."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
-
-
 def read_standings_files(spark, path: str, league: str | None = None, encoding: str = "UTF-8") -> DataFrame:
     """Read raw standings CSV files as text lines in the landed-lines layout.
 
@@ -100,15 +95,3 @@ def read_standings_files(spark, path: str, league: str | None = None, encoding:
         F.lit(None).cast("int").alias("line_number"),
         *FIELDS,
     )
-
-
-def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False) -> None:
-    """Overwrite the folder ``path`` with comma-separated part files, each with a header row.
-
-    Parts keep the table's partitioning so no single task writes everything;
-    ``single_file`` asks for one part, for exports known to be small.
-    """
-    out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite").option("header", header).option("sep", ",")
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("encoding", "UTF-8").csv(path))

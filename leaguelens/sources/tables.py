@@ -70,10 +70,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(base_dir, name))
 
 
+def table_files(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """The files of a landed table: path, modificationTime and length. They are listed, not read."""
+    return spark.read.format("binaryFile").load(table_path(base_dir, name)).select("path", "modificationTime", "length")
+
+
 def tables_state(spark: SparkSession, base_dir: str, names: list[str]) -> str:
     """A text that changes whenever a file of these tables is added, removed or replaced."""
-    file = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
-    files = reduce(DataFrame.union, [read_table(spark, base_dir, name).select(*file) for name in names]).distinct()
+    files = reduce(DataFrame.union, [table_files(spark, base_dir, name) for name in names])
     count, total = files.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
     return f"{count}:{total}"
 

@@ -1,18 +1,22 @@
 """Stream jobs over landed topic tables, each run until it has taken in all that has landed.
 
 A job keeps its table and its checkpoint in the workspace of the dataset. A further call, also after
-a failure, goes on from the checkpoint and reads only files that have landed since; landed files
-never change. The number of state partitions is fixed by the first call.
+a failure, goes on from the checkpoint and reads only files that have landed since. If a file that it
+has read was replaced or removed, the job starts anew. The number of state partitions is fixed by the
+first call.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguelens.plans.training import serving_model
 from leaguelens.session import Workspace, prepare
-from leaguelens.sources.tables import table_path
+from leaguelens.sources.storage import is_stored, read_stored, write_table
+from leaguelens.sources.tables import table_files, table_path
 from leaguelens.streaming import dedup, match_stats, stat_updates
 from leaguelens.streaming.sources import landed_stream
 
@@ -20,27 +24,46 @@ FILES_PER_BATCH = 1000
 STATE_PARTITIONS = 32
 
 
+def _job_folder(spark: SparkSession, data_dir: str, table: str, job: str) -> str:
+    """Where the job keeps its results: the last folder, as long as all files seen there are unchanged."""
+    ws, files = Workspace.for_session(spark, data_dir), table_files(spark, data_dir, table)
+    seen_files = f"{ws.stream(job)}/inputs"
+    folder = None
+    if is_stored(spark, seen_files):
+        seen = read_stored(spark, seen_files)
+        folder = seen.agg(F.max_by("folder", "seen_at")).first()[0]
+        if not seen.where(F.col("folder") == folder).join(files, files.columns, "left_anti").isEmpty():
+            folder = None
+    folder = folder or f"{ws.stream(job)}/{uuid.uuid4().hex}"
+    write_table(files.select(F.lit(folder).alias("folder"), F.current_timestamp().alias("seen_at"), "*"), seen_files, mode="append")
+    return folder
+
+
 def _topic(spark: SparkSession, data_dir: str, table: str, job: str) -> tuple[DataFrame, str]:
     prepare(spark)
-    folder = Workspace.for_session(spark, data_dir).stream(job)
+    folder = _job_folder(spark, data_dir, table, job)
     # Braces make the path a pattern: Spark streams a table that is a single file only through one.
     landed = table_path(data_dir, f"{{{table}}}")
     return landed_stream(spark, landed, table, FILES_PER_BATCH), folder
 
 
-def match_stats_stream(spark: SparkSession, data_dir: str, state_partitions: int = STATE_PARTITIONS) -> DataFrame:
-    """Final sliding-window statistics per team, appended once the watermark has passed a window."""
+def _final_windows(spark: SparkSession, data_dir: str, state_partitions: int) -> str:
     events, folder = _topic(spark, data_dir, "match_events", "match_stats")
     match_stats.start_append(events, f"{folder}/window_stats", f"{folder}/messages", f"{folder}/checkpoint",
                              state_partitions=state_partitions).awaitTermination()
+    return folder
+
+
+def match_stats_stream(spark: SparkSession, data_dir: str, state_partitions: int = STATE_PARTITIONS) -> DataFrame:
+    """Final sliding-window statistics per team, appended once the watermark has passed a window."""
+    folder = _final_windows(spark, data_dir, state_partitions)
     return match_stats.read_appended(spark, f"{folder}/window_stats")
 
 
 def window_stats_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same final rows as JSON messages keyed by team, each published once."""
-    match_stats_stream(spark, data_dir)
-    messages = f"{Workspace.for_session(spark, data_dir).stream('match_stats')}/messages"
-    return spark.read.parquet(messages).select("window_start", "key", "value")
+    folder = _final_windows(spark, data_dir, STATE_PARTITIONS)
+    return spark.read.parquet(f"{folder}/messages").select("window_start", "key", "value")
 
 
 def window_stats_upsert_stream(spark: SparkSession, data_dir: str,

@@ -14,7 +14,7 @@ from leaguelens.functions.columns import hex_unescape, parse_utc_timestamp
 from leaguelens.models.evaluation import auc_by_group, class_metrics
 from leaguelens.operators import events, forecasts, indexing, players, prep, standings, telemetry
 from leaguelens.operators.ranking import with_global_row_number
-from leaguelens.sources import messages, pages, roster, standings_csv
+from leaguelens.sources import csv_files, messages, pages, roster, standings_csv
 
 UTC = dt.timezone.utc
 
@@ -349,8 +349,9 @@ def test_standings_files_round_trip(spark, tmp_path):
     status = sorted(r.line_status for r in standings_csv.classify_lines(lines).collect())
     assert status == ["accepted", "blank", "rejected"]
     out = tmp_path / "out"
-    standings_csv.write_csv(standings_csv.accepted_lines(lines), str(out))
-    back = standings_csv.read_csv_inferred(spark, str(out)).collect()
+    accepted = standings_csv.accepted_lines(lines)
+    csv_files.write_csv(accepted, str(out))
+    back = csv_files.read_csv(spark, str(out), accepted.schema).collect()
     assert len(back) == 1 and back[0].team_name == "Alpha FC" and back[0].xg == 57.0
 
 

@@ -113,3 +113,26 @@ def test_stream_scores_equal_batch_scores(spark, data_dir):
     batch = stat_updates.score_updates(messages.decode_stat_updates(updates, with_complete=True), model)
     cols = ["msg_offset", "scorable", "prediction", "probability", "confidence"]
     assert _rows(stream, cols) == _rows(batch, cols)
+
+
+def test_a_replaced_table_gives_its_own_result(spark, data_dir, tmp_path):
+    rows = spark.read.parquet(f"{data_dir}/match_events.parquet")
+    for part in range(2):
+        rows.where(F.pmod(F.hash("match_id"), F.lit(2)) == part).write.mode("overwrite").parquet(f"{tmp_path}/match_events.parquet")
+        got = jobs.match_event_dedup_stream(spark, str(tmp_path))
+        assert _rows(got, ["msg_offset", "copies"]) == _rows(match_events.match_event_dedup(spark, str(tmp_path)), ["msg_offset", "copies"])
+
+
+def test_final_windows_over_several_batches_and_restarts(spark, data_dir, tmp_path):
+    rows = spark.read.parquet(f"{data_dir}/match_events.parquet")
+    split = rows.approxQuantile("msg_offset", [0.4, 0.7], 0.01)
+    for low, high in zip([-1, *split], [*split, 1 << 60], strict=True):
+        rows.where((F.col("msg_offset") > low) & (F.col("msg_offset") <= high)).coalesce(1).write.mode("append").parquet(f"{tmp_path}/match_events.parquet")
+        got = jobs.match_stats_stream(spark, str(tmp_path))
+    assert got.count() == got.select("window_start", "team_name").distinct().count()
+    late = match_events.late_event_audit(spark, data_dir).select("msg_offset")
+    on_time = events.match_window_stats(rows.join(late, "msg_offset", "left_anti"))
+    latest = match_events.match_event_validation(spark, data_dir).agg(F.max("event_time")).first()[0]
+    closed = on_time.where(F.col("window_end") <= F.lit(latest) - F.expr("INTERVAL 10 MINUTES"))
+    same = (closed["window_start"] == got["window_start"]) & closed["team_name"].eqNullSafe(got["team_name"])
+    assert closed.join(got, same, "left_anti").count() == 0
