@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -31,16 +31,21 @@ TEAM_FOREST = ForestSettings()
 PLAYER_FOREST = ForestSettings(num_trees=200, max_depth=20, min_instances_per_node=2, feature_subset="sqrt")
 
 
-def team_pipeline(features: list[str], settings: ForestSettings = TEAM_FOREST, label: str = "label") -> Pipeline:
-    """Assemble (skip invalid rows) -> standardize by mean and sample sd -> random forest."""
+def scaled_pipeline(features: list[str], classifier: Estimator) -> Pipeline:
+    """Assemble (skip invalid rows) -> standardize by mean and sample sd -> the classifier."""
     assembler = VectorAssembler(inputCols=features, outputCol="raw_features", handleInvalid="skip")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
+    return Pipeline(stages=[assembler, scaler, classifier])
+
+
+def team_pipeline(features: list[str], settings: ForestSettings = TEAM_FOREST, label: str = "label") -> Pipeline:
+    """A random forest on standardized features."""
     forest = RandomForestClassifier(
         featuresCol="features", labelCol=label, numTrees=settings.num_trees,
         maxDepth=settings.max_depth, minInstancesPerNode=settings.min_instances_per_node,
         featureSubsetStrategy=settings.feature_subset, seed=settings.seed,
     )
-    return Pipeline(stages=[assembler, scaler, forest])
+    return scaled_pipeline(features, forest)
 
 
 def player_pipeline(features: list[str], settings: ForestSettings = PLAYER_FOREST, label: str = "label",

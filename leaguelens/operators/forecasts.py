@@ -121,3 +121,21 @@ def rank_positive_teams(teams: DataFrame, n: int = 6, group: list[str] | None =
     w = Window.partitionBy(*group).orderBy(F.col("probability").desc(), F.col("team_name"))
     ranked = teams.where(F.col("prediction") == 1).withColumn("predicted_rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("predicted_rank") <= n)
+
+
+def season_history(forecasts: DataFrame, tables: DataFrame) -> DataFrame:
+    """Each team's seasons with final position, change since its previous season and latest forecast.
+
+    Seasons with only a table or only a forecast stay, with NULL for the other side.
+    """
+    key = [*LEAGUE_SEASON, "team_name"]
+    forecast = latest_run_rows(forecasts).groupBy(*key).agg(F.max_by(F.struct("prediction", "probability"), "forecast_id").alias("forecast"))
+    rows = tables.select(*key, "points", "ranking", "top_6_label").join(forecast, key, "full")
+    played = F.when(F.col("ranking").isNotNull(), F.struct("season", "points", "ranking"))
+    earlier = Window.partitionBy("league", "team_name").orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("played", played).withColumn("before", F.last("played", ignorenulls=True).over(earlier))
+    return rows.select(
+        *key, "points", "ranking", "top_6_label", F.col("before.season").alias("previous_season"),
+        (F.col("points") - F.col("before.points")).alias("points_change"),
+        (F.col("ranking") - F.col("before.ranking")).cast("long").alias("ranking_change"),
+        "forecast.prediction", "forecast.probability", (F.col("forecast.prediction") == F.col("top_6_label")).alias("correct"))

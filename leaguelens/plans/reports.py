@@ -164,6 +164,12 @@ def match_player_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(report, "source string, rows_read bigint, rows_written bigint")
 
 
+def team_season_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's seasons with final position, change and what was forecast."""
+    prepare(spark)
+    return forecasts.season_history(*_forecasts_and_tables(spark, data_dir))
+
+
 # The same results stated in DuckDB SQL, over the landed tables registered as views under
 # their names; the tests compare each job with its statement.
 _LATEST_RUN_ROWS_SQL = """
@@ -373,3 +379,18 @@ SELECT 'team_matches' AS source, count(*)::BIGINT AS rows_read, count(*)::BIGINT
 UNION ALL
 SELECT 'player_seasons', count(*)::BIGINT, count(*)::BIGINT FROM player_seasons
 """
+
+TEAM_SEASON_HISTORY_SQL = f"""
+WITH t AS (SELECT * FROM ({_season_table_sql()})),
+runs AS (SELECT league, season, run_id, max(scored_at) AS last FROM team_forecasts GROUP BY ALL),
+chosen AS (SELECT league, season, run_id FROM runs QUALIFY row_number() OVER (PARTITION BY league, season ORDER BY last DESC, run_id DESC) = 1),
+f AS (SELECT * FROM team_forecasts JOIN chosen USING (league, season, run_id)
+      QUALIFY row_number() OVER (PARTITION BY league, season, team_name ORDER BY forecast_id DESC) = 1),
+k AS (SELECT league, season, team_name FROM t UNION SELECT league, season, team_name FROM f)
+SELECT k.league, k.season, k.team_name, t.points, t.ranking, t.top_6_label, p.season AS previous_season,
+       t.points - p.points AS points_change, (t.ranking - p.ranking)::BIGINT AS ranking_change,
+       f.prediction, f.probability, f.prediction = t.top_6_label AS correct
+FROM k LEFT JOIN t USING (league, season, team_name) LEFT JOIN f USING (league, season, team_name)
+LEFT JOIN t p ON p.league = k.league AND p.team_name = k.team_name
+  AND p.season = (SELECT max(season) FROM t x WHERE x.league = k.league AND x.team_name = k.team_name AND x.season < k.season)
+"""

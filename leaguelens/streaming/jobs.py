@@ -17,11 +17,12 @@ from leaguelens.plans.training import serving_model
 from leaguelens.session import Workspace, prepare
 from leaguelens.sources.storage import is_stored, read_stored, write_table
 from leaguelens.sources.tables import table_files, table_path
-from leaguelens.streaming import dedup, match_stats, stat_updates
+from leaguelens.streaming import dedup, latency, match_stats, stat_updates
 from leaguelens.streaming.sources import landed_stream
 
 FILES_PER_BATCH = 1000
 STATE_PARTITIONS = 32
+PERIODS = [5, 60, 1440]
 
 
 def _job_folder(spark: SparkSession, data_dir: str, table: str, job: str) -> str:
@@ -96,3 +97,10 @@ def match_event_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     events, folder = _topic(spark, data_dir, "match_events", "event_dedup")
     dedup.start_dedup(events, f"{folder}/partials", f"{folder}/checkpoint").awaitTermination()
     return dedup.read_dedup(spark, f"{folder}/partials")
+
+
+def latency_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latency percentiles per endpoint for periods of five minutes, an hour and a day."""
+    requests, folder = _topic(spark, data_dir, "request_log", "latency_rollup")
+    latency.start_rollup(requests, f"{folder}/summaries", f"{folder}/checkpoint").awaitTermination()
+    return latency.percentiles(latency.read_summaries(spark, f"{folder}/summaries"), PERIODS)
