@@ -32,6 +32,8 @@ ROUNDS = 4
 #: A sequence with its place, before and after it is written.
 PLACED = "shard int, place long, ids binary, doc_ids array<long>"
 WRITTEN = "shard int, byte_offset long, n_tokens int, doc_ids array<long>"
+#: Tasks that write shards, however many there are.
+MOST_TASKS = 20_000
 #: Sequences of one Arrow batch.
 AT_ONCE = 256
 
@@ -98,6 +100,8 @@ def write_training_order(
     first = dict(zip(sorted(room), np.cumsum([0, *(room[p] for p in sorted(room))]).tolist(), strict=False))
     total = sum(room.values())
     order = TrainingOrder(total, key)
+    shards = 1 + total // places_per_shard
+    tasks = min(shards, MOST_TASKS)  # successive shards lie in one task
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, rows = TaskContext.get().partitionId(), []
@@ -143,13 +147,13 @@ def write_training_order(
             yield pa.RecordBatch.from_arrays(columns, ["shard", "byte_offset", "n_tokens", "doc_ids"])
         finish()
 
-    ranges = texts.mapInArrow(place, PLACED).repartitionById(1 + total // places_per_shard, F.col("shard"))
+    ranges = texts.mapInArrow(place, PLACED).repartitionById(tasks, (F.col("shard").cast("long") * tasks / shards).cast("int"))
     written = stored(ranges.sortWithinPartitions("shard", "place").mapInArrow(write, WRITTEN), "training-order")
     # one row for each shard of some thousand sequences: small enough for one window and for every task
     before = F.sum("count").over(Window.orderBy("shard")) - F.col("count")
-    shards = written.groupBy("shard").count().select("shard", before.alias("before"))
+    starts = written.groupBy("shard").count().select("shard", before.alias("before"))
     slot = F.col("before") + (F.col("byte_offset") / (2 * length)).cast("long")
-    return written.join(F.broadcast(shards), "shard").select(slot.alias("slot"), *written.columns)
+    return written.join(F.broadcast(starts), "shard").select(slot.alias("slot"), *written.columns)
 
 
 def read_sequences(folder: str, start: int, length: int = 2048) -> Iterator[np.ndarray]:
@@ -167,6 +171,9 @@ def read_sequences(folder: str, start: int, length: int = 2048) -> Iterator[np.n
 
 
 def training_shards(documents: DataFrame, **options: int) -> DataFrame:
-    """:func:`write_training_order` into a new folder of the session's shared storage."""
-    folder = new_folder(documents.sparkSession, "shards")
-    return write_training_order(documents, folder if "://" in folder or folder.startswith("file:") else f"file://{folder}", **options)
+    """:func:`write_training_order` into a new folder of the session's shared storage. A folder without a
+    scheme lies where Spark would look for it, in the default file system."""
+    context = documents.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(new_folder(documents.sparkSession, "shards"))
+    whole = folder.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(folder).toUri()
+    return write_training_order(documents, f"file://{whole.getPath()}" if whole.getScheme() == "file" else whole.toString(), **options)
