@@ -7,12 +7,11 @@ with a broadcast of that bounded row set.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaguelens.operators.joins import with_single_row
-from leaguelens.operators.ranking import with_global_row_number
-from leaguelens.session import checkpoint_root
+from leaguelens.operators.ranking import with_global_row_number, with_prefix_sum
 
 
 def _long(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -21,40 +20,20 @@ def _long(df: DataFrame, cols: list[str]) -> DataFrame:
             .unpivot([], cols, "feature", "value").where(F.col("value").isNotNull()))
 
 
-def _ranked_medians(long: DataFrame, counts: DataFrame) -> DataFrame:
-    """Exact medians by a distributed sort: each value's global rank within its feature.
-
-    The values are range-partitioned by (feature, value) and checkpointed, so
-    partition contents are fixed; per-partition counts (one small row per
-    feature and partition) give each partition's rank offset; the middle one or
-    two ranks are then picked out. No task or driver holds a whole column.
-    """
-    checkpoint_root(long.sparkSession)
-    ordered = long.repartitionByRange("feature", "value").sortWithinPartitions("feature", "value")
-    ordered = ordered.withColumns({
-        "_part": F.spark_partition_id(),
-        "_row": F.monotonically_increasing_id(),
-    }).checkpoint()
-    per_part = ordered.groupBy("feature", "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
-    w = Window.partitionBy("feature").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    ranked = ordered.join(offsets.select("feature", "_part", "_offset", "_first"),
-                          ["feature", "_part"])
-    ranked = ranked.withColumn("_rank", F.col("_offset") + (F.col("_row") - F.col("_first")) + 1)
-    mids = ranked.join(counts, "feature").where(
-        (F.col("_rank") == F.floor((F.col("non_null") + 1) / 2)) | (F.col("_rank") == F.floor(F.col("non_null") / 2) + 1))
-    return mids.groupBy("feature").agg(F.avg("value").alias("median"))
-
-
 def exact_medians(df: DataFrame, cols: list[str]) -> DataFrame:
     """Exact median of each column over its non-NULL values: (feature, median).
 
-    The middle value, or the mean of the two middle values for an even count;
-    NULL for a column without values.
+    The middle value, or the mean of the two middle values for an even count; NULL for a column without
+    values. Equal values are counted first, so a very frequent one is a single row; a running count over
+    the distinct values then tells which of them hold the middle ranks.
     """
-    long = _long(df, cols)
-    counts = long.groupBy("feature").agg(F.count(F.lit(1)).alias("non_null"))
-    medians = _ranked_medians(long, counts)
+    counted = _long(df, cols).groupBy("feature", "value").agg(F.count("*").alias("n"))
+    totals = counted.groupBy("feature").agg(F.sum("n").alias("total"))
+    ranked = with_prefix_sum(counted, ["feature"], ["value"], "n", "before").join(totals, "feature")
+    held = [(F.col("before") < rank) & (rank <= F.col("before") + F.col("n"))
+            for rank in (F.floor((F.col("total") + 1) / 2), F.floor(F.col("total") / 2) + 1)]
+    middle = [F.max(F.when(rank, F.col("value"))) for rank in held]
+    medians = ranked.groupBy("feature").agg(((middle[0] + middle[1]) / 2).alias("median"))
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
     return names.join(medians, "feature", "left")
 
