@@ -13,16 +13,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leaguelens.operators.events import with_event_time
 from leaguelens.plans.training import serving_model
 from leaguelens.session import Workspace, prepare
 from leaguelens.sources.storage import is_stored, read_stored, write_table
-from leaguelens.sources.tables import table_files, table_path
-from leaguelens.streaming import dedup, latency, match_stats, stat_updates
+from leaguelens.sources.tables import schema_of, table_files, table_path
+from leaguelens.streaming import archive, dedup, latency, match_stats, stat_updates
 from leaguelens.streaming.sources import landed_stream
 
 FILES_PER_BATCH = 1000
 STATE_PARTITIONS = 32
 PERIODS = [5, 60, 1440]
+#: Message fields that older producers do not send.
+LATER_FIELDS = ("shots", "shots_on_target")
 
 
 def _job_folder(spark: SparkSession, data_dir: str, table: str, job: str) -> str:
@@ -104,3 +107,16 @@ def latency_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, folder = _topic(spark, data_dir, "request_log", "latency_rollup")
     latency.start_rollup(requests, f"{folder}/summaries", f"{folder}/checkpoint").awaitTermination()
     return latency.percentiles(latency.read_summaries(spark, f"{folder}/summaries"), PERIODS)
+
+
+def match_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the archive of match events holds for each day of play; events without a time have none."""
+    events, folder = _topic(spark, data_dir, "match_events", "event_archive")
+    dated = with_event_time(events).withColumn(archive.DAY, F.to_date("event_time"))
+    table = archive.Archive(spark, f"{folder}/archive", schema_of("match_events"), "msg_offset")
+    archive.start_archive(dated, table, f"{folder}/checkpoint", LATER_FIELDS).awaitTermination()
+    rows = table.read()
+    shots = F.count("shots") if "shots" in rows.columns else F.lit(0).cast("long")
+    return rows.groupBy(archive.DAY).agg(
+        F.count("*").alias("events"), F.count_distinct("match_id").alias("matches"), shots.alias("with_shots"),
+        F.min("arrival_ts").alias("first_arrival"), F.max("arrival_ts").alias("last_arrival"))
