@@ -64,15 +64,15 @@ class PageData:
 
     @cached_property
     def chosen(self) -> DataFrame:
-        return page_source.chosen_pages(self.tables.season_pages)
+        return self._stored(page_source.chosen_pages(self.tables.season_pages), "chosen_pages")
 
     @cached_property
     def page_matches(self) -> DataFrame:
-        return self._stored(page_source.team_matches_from_pages(self.chosen), "page_team_matches")
+        return page_source.team_matches_from_pages(self.chosen)
 
     @cached_property
     def player_list(self) -> DataFrame:
-        return self._stored(page_source.players_from_pages(self.chosen), "page_players")
+        return page_source.players_from_pages(self.chosen)
 
     @cached_property
     def leading(self) -> DataFrame:

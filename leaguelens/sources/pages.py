@@ -68,25 +68,17 @@ def payload_status(pages: DataFrame) -> DataFrame:
                         team_payload(F.col("html")).isNotNull().alias("has_payload"))
 
 
-def chosen_page_ids(pages: DataFrame) -> DataFrame:
-    """Per (league, season): the latest fetch with a payload, lowest page_id on ties.
-
-    An aggregate (combined map-side), so many fetches of one league-season
-    never meet in one task.
-    """
-    pick = F.max_by("page_id", F.struct(F.col("fetched_at"), -F.col("page_id")))
-    return (payload_status(pages).where("has_payload")
-            .groupBy("league", "season").agg(pick.alias("page_id")).select("page_id"))
-
-
 def chosen_pages(pages: DataFrame) -> DataFrame:
-    """Only the chosen fetch of each league-season, with the html kept.
+    """The payloads of one fetch of each league-season: the latest with a team payload, lowest page_id on
+    ties. Returns league, season, page_id, teams and players.
 
-    The choice is made on a light projection; the page bodies are then
-    filtered by a semi-join on the chosen ids.
+    Pages are parsed once, and the choice is an aggregate of what they hold, combined before the
+    shuffle: many fetches of one league-season never meet in one task.
     """
-    ids = chosen_page_ids(pages)
-    return pages.join(ids, "page_id", "left_semi")
+    players = F.from_json(player_payload_text(F.col("html")), PLAYER_PAYLOAD)
+    parsed = pages.select("league", "season", "fetched_at", "page_id", team_payload(F.col("html")).alias("teams"), players.alias("players"))
+    latest = F.max_by(F.struct("page_id", "teams", "players"), F.struct("fetched_at", -F.col("page_id")))
+    return parsed.where(F.col("teams").isNotNull()).groupBy("league", "season").agg(latest.alias("page")).select("league", "season", "page.*")
 
 
 def payload_failures(pages: DataFrame) -> DataFrame:
@@ -102,7 +94,6 @@ def payload_failures(pages: DataFrame) -> DataFrame:
 
 def team_matches_from_pages(chosen: DataFrame) -> DataFrame:
     """One row per history entry of each team, from the chosen pages (see ``chosen_pages``)."""
-    chosen = chosen.select("league", "season", team_payload(F.col("html")).alias("teams"))
     teams = chosen.select("league", "season", F.explode("teams").alias("team_id", "team"))
     entries = teams.select("league", "season", "team_id", F.col("team.title").alias("team_name"),
                            F.posexplode("team.history").alias("pos", "m"))
@@ -124,8 +115,6 @@ def team_matches_from_pages(chosen: DataFrame) -> DataFrame:
 
 def players_from_pages(chosen: DataFrame) -> DataFrame:
     """Typed player rows of the chosen pages, in page order (list_pos from 1)."""
-    chosen = chosen.select(
-        "league", "season", F.from_json(player_payload_text(F.col("html")), PLAYER_PAYLOAD).alias("players"))
     rows = chosen.select("league", "season", F.posexplode("players").alias("pos", "p"))
     return rows.select(
         "league",
