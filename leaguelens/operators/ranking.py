@@ -8,6 +8,8 @@ partition's offset plus the row's position inside it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,12 +34,13 @@ def with_global_row_number(df: DataFrame, order: list[Column | str], out: str =
         .drop("_part", "_mono", "_offset", "_first")
 
 
-def with_prefix_sum(df: DataFrame, group: list[str], order: list[str], value: str, out: str) -> DataFrame:
-    """``out`` = sum of ``value`` over the rows of the same group that come before this row in ``order``.
+def _with_earlier(df: DataFrame, group: list[str], order: list[str], value: str, out: str,
+                  aggregate: Callable[[Column | str], Column], combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """``out`` = ``aggregate`` of ``value`` over the rows of the same group that come before this row in ``order``.
 
     Rows are range-partitioned by (group, order) and checkpointed. Totals per
     (partition, group) — at most one row per partition and group — give each
-    chunk the sum of the earlier partitions; inside a chunk a window over
+    chunk the aggregate of the earlier partitions; inside a chunk a window over
     (partition, group) adds the rows before. A hot group is spread over many
     range partitions instead of landing in one task.
     """
@@ -45,12 +48,22 @@ def with_prefix_sum(df: DataFrame, group: list[str], order: list[str], value: st
     keys = [*group, *order]
     ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     ordered = ordered.withColumn("_part", F.spark_partition_id()).checkpoint()
-    totals = ordered.groupBy("_part", *group).agg(F.sum(value).alias("_total"))
+    totals = ordered.groupBy("_part", *group).agg(aggregate(value).alias("_total"))
     earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_part", *group, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    offsets = totals.select("_part", *group, aggregate("_total").over(earlier).alias("_offset"))
     inside = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    with_inside = ordered.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+    with_inside = ordered.withColumn("_inside", aggregate(value).over(inside))
     offsets = offsets.withColumnsRenamed({c: f"_of_{c}" for c in ["_part", *group]})
     same = [with_inside[c].eqNullSafe(offsets[f"_of_{c}"]) for c in ["_part", *group]]
     joined = with_inside.join(offsets, same, "left").drop(*[f"_of_{c}" for c in ["_part", *group]])
-    return joined.withColumn(out, F.col("_offset") + F.col("_inside")).drop("_part", "_offset", "_inside")
+    return joined.withColumn(out, combine(F.col("_offset"), F.col("_inside"))).drop("_part", "_offset", "_inside")
+
+
+def with_prefix_sum(df: DataFrame, group: list[str], order: list[str], value: str, out: str) -> DataFrame:
+    """``out`` = sum of ``value`` over the earlier rows of the group, 0 for the first."""
+    return _with_earlier(df, group, order, value, out, F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+
+
+def with_prefix_max(df: DataFrame, group: list[str], order: list[str], value: str, out: str) -> DataFrame:
+    """``out`` = greatest ``value`` of the earlier rows of the group, NULL if they have none."""
+    return _with_earlier(df, group, order, value, out, F.max, F.greatest)

@@ -172,7 +172,7 @@ def team_season_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The same results stated in DuckDB SQL, over the landed tables registered as views under
 # their names; the tests compare each job with its statement.
-_LATEST_RUN_ROWS_SQL = """
+LATEST_RUN_ROWS_SQL = """
 (SELECT f.* FROM team_forecasts f JOIN (
    SELECT league, season, arg_max(run_id, (last_at, run_id)) AS run_id
    FROM (SELECT league, season, run_id, max(scored_at) AS last_at FROM team_forecasts GROUP BY ALL)
@@ -191,7 +191,7 @@ PREDICTED_TOP6_SQL = f"""
 SELECT league, season, predicted_rank, team_name, probability FROM (
   SELECT *, (row_number() OVER (PARTITION BY league, season ORDER BY probability DESC, team_name))::INT
             AS predicted_rank
-  FROM {_LATEST_RUN_ROWS_SQL} WHERE prediction = 1 AND probability IS NOT NULL)
+  FROM {LATEST_RUN_ROWS_SQL} WHERE prediction = 1 AND probability IS NOT NULL)
 WHERE predicted_rank <= 6
 """
 
@@ -199,19 +199,19 @@ CURRENT_TOP_N_SQL = f"""
 SELECT league, rank, team_name, probability, printf('%.1f%%', round_even(probability * 100, 1)) AS confidence
 FROM (
   SELECT *, (row_number() OVER (PARTITION BY league ORDER BY probability DESC, team_name))::INT AS rank
-  FROM {_LATEST_RUN_ROWS_SQL} WHERE season = '{LIVE_SEASON}' AND probability IS NOT NULL)
+  FROM {LATEST_RUN_ROWS_SQL} WHERE season = '{LIVE_SEASON}' AND probability IS NOT NULL)
 WHERE rank <= 6
 """
 
 TEAM_LATEST_FORECAST_SQL = f"""
 SELECT league, team_name, arg_max(season, season) AS season,
        arg_max(prediction, season) AS prediction, arg_max(probability, season) AS probability
-FROM {_LATEST_RUN_ROWS_SQL} GROUP BY league, team_name
+FROM {LATEST_RUN_ROWS_SQL} GROUP BY league, team_name
 """
 
 SEASON_FORECASTS_SQL = f"""
 SELECT league, team_name, prediction, probability, run_id, scored_at
-FROM {_LATEST_RUN_ROWS_SQL} WHERE season = '{PAST_SEASON}'
+FROM {LATEST_RUN_ROWS_SQL} WHERE season = '{PAST_SEASON}'
 """
 
 REQUEST_COUNTS_SQL = """
@@ -315,7 +315,7 @@ UNION ALL SELECT league, season, NULL::BIGINT, NULL::VARCHAR, 'balance' FROM p G
 """
 
 _OUTCOMES_SQL = f"""
-(SELECT f.*, t.top_6_label AS outcome FROM {_LATEST_RUN_ROWS_SQL} f
+(SELECT f.*, t.top_6_label AS outcome FROM {LATEST_RUN_ROWS_SQL} f
  JOIN ({_season_table_sql()}) t USING (league, season, team_name))
 """
 
