@@ -19,5 +19,5 @@ def team_name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_spellings(named | {
         "season_pages": page_season_table(spark, data_dir),
         "stat_updates": messages.decode_stat_updates(landed.stat_updates),
-        "prediction_requests": messages.validate_requests(landed.prediction_requests).where("valid"),
+        "prediction_requests": messages.validate_requests(landed.prediction_requests),  # only valid ones have a name
     })

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaguelens.functions.columns import hex_unescape, parse_utc_timestamp, plain_decimal, season_label
+from leaguelens.session import checkpoint_root
 
 SCRIPT_BODIES = r"(?s)<script[^>]*>(.*?)</script>"
 TEAM_LITERAL = r"(?s)JSON\.parse\('(.*?)'\)"
@@ -41,7 +42,13 @@ PLAYER_COLUMNS = [
 
 
 def _nonempty(c: Column) -> Column:
-    return F.when(c != "", c)
+    return F.nullif(c, F.lit(""))
+
+
+def _dealt_out(pages: DataFrame) -> DataFrame:
+    """The same pages, dealt to all tasks. Pages are few and long, so that a file with an hour's parsing is
+    still small enough to be read by one task."""
+    return pages.repartition("page_id")
 
 
 def team_payload_text(html: Column) -> Column:
@@ -64,8 +71,8 @@ def team_payload(html: Column) -> Column:
 
 def payload_status(pages: DataFrame) -> DataFrame:
     """Per page fetch: its keys and whether it carries a team payload that parses as an object."""
-    return pages.select("page_id", "league", "season", "fetched_at", "http_status",
-                        team_payload(F.col("html")).isNotNull().alias("has_payload"))
+    return _dealt_out(pages).select("page_id", "league", "season", "fetched_at", "http_status",
+                                    team_payload(F.col("html")).isNotNull().alias("has_payload"))
 
 
 def chosen_pages(pages: DataFrame) -> DataFrame:
@@ -73,17 +80,23 @@ def chosen_pages(pages: DataFrame) -> DataFrame:
     ties. Returns league, season, page_id, teams and players.
 
     Pages are parsed once, and the choice is an aggregate of what they hold, combined before the
-    shuffle: many fetches of one league-season never meet in one task.
+    shuffle: many fetches of one league-season never meet in one task. Fetches without a payload have no
+    place in the order instead of being filtered out, as a filter would parse them before they are dealt out.
     """
     players = F.from_json(player_payload_text(F.col("html")), PLAYER_PAYLOAD)
-    parsed = pages.select("league", "season", "fetched_at", "page_id", team_payload(F.col("html")).alias("teams"), players.alias("players"))
-    latest = F.max_by(F.struct("page_id", "teams", "players"), F.struct("fetched_at", -F.col("page_id")))
-    return parsed.where(F.col("teams").isNotNull()).groupBy("league", "season").agg(latest.alias("page")).select("league", "season", "page.*")
+    parsed = _dealt_out(pages).select("league", "season", "fetched_at", "page_id", team_payload(F.col("html")).alias("teams"), players.alias("players"))
+    order = F.when(F.col("teams").isNotNull(), F.struct("fetched_at", -F.col("page_id")))
+    latest = parsed.groupBy("league", "season").agg(F.max_by(F.struct("page_id", "teams", "players"), order).alias("page"))
+    return latest.where(F.col("page").isNotNull()).select("league", "season", "page.*")
 
 
 def payload_failures(pages: DataFrame) -> DataFrame:
-    """Fetches without a team payload, and whether another fetch of the league-season has one."""
-    status = payload_status(pages)
+    """Fetches without a team payload, and whether another fetch of the league-season has one.
+
+    What each page holds is kept, so that pages are parsed once, after they are dealt out.
+    """
+    checkpoint_root(pages.sparkSession)
+    status = payload_status(pages).checkpoint()
     with_payload = status.where("has_payload").select("league", "season").distinct().withColumn("covered", F.lit(True))
     failed = status.where(~F.col("has_payload"))
     same = failed["league"].eqNullSafe(with_payload["league"]) & failed["season"].eqNullSafe(with_payload["season"])

@@ -43,6 +43,20 @@ def test_composed_and_decomposed_names_are_one_team(spark):
     }
 
 
+def test_each_source_of_names_is_decoded_once(spark):
+    decoded = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def decode(message):
+        decoded.add(1)
+        return message or None
+
+    rows = spark.createDataFrame([("Ajax",), ("ajax",), ("",)], "message string")
+    found = team_spellings({"a": rows.select(decode("message").alias("team_name")), "b": spark.createDataFrame([("Ajax",)], "team_name string")})
+    assert {(r.source, r.team_name, r.uses, r.usual_name) for r in found.collect()} == {("a", "Ajax", 1, "Ajax"), ("a", "ajax", 1, "Ajax"), ("b", "Ajax", 1, "Ajax")}
+    assert decoded.value == 3
+
+
 def test_percentiles_of_any_period_from_summaries_of_several_landings(spark, tmp_path):
     draw, start = random.Random(6), datetime.datetime(2025, 9, 1, 23, 0)
     rows = [(start + datetime.timedelta(seconds=draw.randrange(7200)), draw.choice(["/a", "/a", None]), draw.choice([0.1, draw.expovariate(2), draw.random()])) for _ in range(6000)]

@@ -117,6 +117,8 @@ def test_page_choice_and_flattening(spark):
     df = spark.createDataFrame(rows, "page_id bigint, league string, season int, url string, fetched_at timestamp, "
                                      "http_status int, html string")
     chosen = pages.chosen_pages(df)
+    plan = chosen._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" not in plan[plan.index("Repartition"):]  # pages are dealt out before they are parsed
     assert sorted(r.page_id for r in chosen.collect()) == [1]
     matches = pages.team_matches_from_pages(chosen).orderBy("match_no").collect()
     assert [(m.team_name, m.match_no, m.result, m.scored, m.xg) for m in matches] == [
