@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime
 import json
 import uuid
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +26,7 @@ from leaguelens.sources.storage import write_table
 from leaguelens.sources.tables import Tables, tables_state
 
 HIDDEN_UNITS = 12
+MODELS_AT_A_TIME = 4
 
 
 def season_examples(table: DataFrame) -> DataFrame:
@@ -38,19 +42,25 @@ def backtest(examples: DataFrame, settings: forest.ForestSettings = forest.TEAM_
     """Forecast every season with a model of its own, fitted on the labelled examples of earlier seasons.
 
     Seasons before which not both outcomes have been seen get no forecast. None if that is all of them.
+    The models do not depend on each other, so several are fitted at a time: one alone leaves most cores idle.
     """
     known = examples.where(F.col("actual_label").isNotNull()).withColumnRenamed("actual_label", "label")
     counts = {r.season: r for r in known.groupBy("season").agg(F.count("*").alias("n"), F.sum("label").alias("top")).collect()}
-    forecasts = None
+    train_rows = {}
     for season in sorted(r.season for r in examples.select("season").distinct().collect()):
         earlier = [r for s, r in counts.items() if s < season]
         rows, top = sum(r.n for r in earlier), sum(r.top for r in earlier)
         if 0 < top < rows:
-            model = forest.team_pipeline(TEAM_FEATURES, settings).fit(known.where(F.col("season") < season))
-            scored = forest.score(model, examples.where(F.col("season") == season), [*TEAM_KEY, "actual_label"])
-            scored = scored.withColumn("train_rows", F.lit(rows).cast("long"))
-            forecasts = scored if forecasts is None else forecasts.union(scored)
-    return forecasts
+            train_rows[season] = rows
+
+    def forecast(season: str) -> DataFrame:
+        model = forest.team_pipeline(TEAM_FEATURES, settings).fit(known.where(F.col("season") < season))
+        scored = forest.score(model, examples.where(F.col("season") == season), [*TEAM_KEY, "actual_label"])
+        return scored.withColumn("train_rows", F.lit(train_rows[season]).cast("long"))
+
+    with ThreadPool(MODELS_AT_A_TIME) as pool:
+        forecasts = pool.map(inheritable_thread_target(examples.sparkSession)(forecast), train_rows)
+    return reduce(DataFrame.union, forecasts) if forecasts else None
 
 
 def season_ahead_backtest(spark: SparkSession, data_dir: str, settings: forest.ForestSettings = forest.TEAM_FOREST) -> DataFrame:

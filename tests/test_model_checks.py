@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import threading
 
 from pyspark.sql import functions as F
 
+from leaguelens.models import forest
 from leaguelens.models.evaluation import auc_by_group
 from leaguelens.models.forest import ForestSettings
 from leaguelens.operators.drift import distribution_distance
@@ -41,6 +43,18 @@ def test_later_outcomes_change_no_earlier_forecast(spark):
     assert {n for (s, _), (n, _) in before.items() if s == "2018/2019"} == {24}
 
 
+def test_models_of_several_seasons_are_fitted_at_a_time(spark, monkeypatch):
+    together, pipeline = threading.Barrier(3, timeout=60), forest.team_pipeline
+
+    def waiting(*args):
+        together.wait()
+        return pipeline(*args)
+
+    monkeypatch.setattr(forest, "team_pipeline", waiting)
+    forecasts = backtest(season_examples(team_table(spark)), SMALL)
+    assert [r.season for r in forecasts.select("season").distinct().orderBy("season").collect()] == ["2017/2018", "2018/2019", "2019/2020"]
+
+
 def test_examples_need_the_very_next_season_and_all_features(spark):
     table = team_table(spark, seasons=3, teams=2)
     gap = table.where("not (team_name = 't0' and season = '2016/2017')")
