@@ -10,15 +10,18 @@ from leaguelens.models import forest
 from leaguelens.plans.training import serving_model
 from leaguelens.session import Workspace, prepare
 from leaguelens.sources import messages
-from leaguelens.sources.storage import write_table
+from leaguelens.sources.storage import write_and_reload, write_table
 from leaguelens.sources.tables import Tables
 
 
 def request_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate posted requests, score the valid ones, and quarantine the rest with their reason."""
+    """Validate posted requests, score the valid ones, and quarantine the rest with their reason.
+
+    The checked requests are stored first, so that each body is parsed once.
+    """
     prepare(spark)
     ws = Workspace.for_session(spark, data_dir)
-    checked = messages.validate_requests(Tables(spark, data_dir).prediction_requests)
+    checked = write_and_reload(messages.validate_requests(Tables(spark, data_dir).prediction_requests), ws.table("checked_requests"))
     write_table(checked.where(~F.col("valid")).select("request_id", "received_at", "error"),
                 ws.table("request_quarantine"))
     model = serving_model(spark, data_dir)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime
+import json
 import math
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from leaguelens.models import registry
+from leaguelens.models import forest, registry
+from leaguelens.operators.team_features import SERVING_FEATURES
 from leaguelens.plans import league_tables, players, serving, training
 from leaguelens.session import Workspace
 from leaguelens.sources.tables import read_table, tables_state
@@ -107,6 +110,19 @@ def test_request_scoring_keeps_every_request(spark, sf_dir):
     assert valid.where((F.col("probability") < 0) | (F.col("probability") > 1) | F.col("label").isNull()).count() == 0
 
 
+def test_request_bodies_are_parsed_once(spark, tmp_path, monkeypatch):
+    columns = ", ".join(f"{c} double" for c in SERVING_FEATURES)
+    learned = spark.createDataFrame([(*(float(i + k) for k in range(7)), i % 2) for i in range(20)], f"{columns}, label int")
+    model = forest.team_pipeline(SERVING_FEATURES, forest.ForestSettings(num_trees=2, max_depth=2)).fit(learned)
+    monkeypatch.setattr(serving, "serving_model", lambda *_: model)
+    whole = json.dumps({"team_name": "A"} | dict.fromkeys(SERVING_FEATURES, 1))  # made up for this test
+    requests = [(name, datetime.datetime(2025, 9, 1), body) for name, body in (("whole", whole), ("broken", "{"))]
+    spark.createDataFrame(requests, "request_id string, received_at timestamp, body string").write.parquet(f"{tmp_path}/prediction_requests.parquet")
+    scored = serving.request_batch_scoring(spark, str(tmp_path))
+    assert "body" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.request_id, r.error, r.team_name) for r in scored.collect()} == {("whole", None, "A"), ("broken", "malformed", None)}
+
+
 def test_scoring_names_missing_features(spark, sf_dir):
     import pytest
 
