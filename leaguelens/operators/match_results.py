@@ -5,18 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaguelens.operators.events import dedup_messages
+from leaguelens.operators.events import CONTENT
+
+#: Tasks that look for repeated messages. Each holds its share of the distinct ones, whatever the size of the files.
+DEDUP_TASKS = 200
 
 
 def _teams(events: DataFrame) -> DataFrame:
     """Per match its number of ``teams`` and, of two, both: key (the name in lower case) and usual spelling."""
     name = F.explode(F.array("team_name", "opponent")).alias("name")
-    named = events.select("match_id", name).where(F.col("name").isNotNull())
+    pairings = events.select("match_id", "team_name", "opponent").distinct()
+    named = pairings.select("match_id", name).where(F.col("name").isNotNull())
     teams = named.groupBy("match_id", F.lower("name").alias("key")).agg(F.min("name").alias("name"))
     team = F.struct("key", "name")
     return teams.groupBy("match_id").agg(F.count("*").alias("teams"), F.min(team).alias("first"), F.max(team).alias("second"))
 
 
+def _distinct_messages(events: DataFrame) -> DataFrame:
+    """The content of each message once. Messages are dealt out before they are compared: nearly all are
+    distinct, so that comparing them where they are read would hold a whole file's messages in memory."""
+    return events.select(*CONTENT).repartition(DEDUP_TASKS, *CONTENT).distinct()
+
+
 def unclear_matches(events: DataFrame) -> DataFrame:
     """Matches whose messages do not name exactly two teams: match_id and the number of teams."""
     known = events.where(F.col("match_id").isNotNull())
@@ -31,12 +41,12 @@ def match_results(events: DataFrame) -> DataFrame:
     of the match that sorts first. A team's figures come from its own events; its opponent's give
     goals_against and xga.
     """
-    distinct = dedup_messages(events).where(F.col("match_id").isNotNull())
-    figures = distinct.where(F.col("team_name").isNotNull()).groupBy("match_id", F.lower("team_name").alias("key")).agg(
+    known = events.where(F.col("match_id").isNotNull())
+    figures = _distinct_messages(known.where(F.col("team_name").isNotNull())).groupBy("match_id", F.lower("team_name").alias("key")).agg(
         F.sum("goals").alias("goals"), F.sum("xg").alias("xg"), F.avg("possession").alias("possession"))
     sides = F.explode(F.array(F.struct(F.col("first").alias("own"), F.col("second").alias("other")),
                               F.struct(F.col("second").alias("own"), F.col("first").alias("other")))).alias("side")
-    both = _teams(distinct).where("teams = 2").select("match_id", sides).select(
+    both = _teams(known).where("teams = 2").select("match_id", sides).select(
         "match_id", F.col("side.own.name").alias("team_name"), F.col("side.other.name").alias("opponent"),
         F.col("side.own.key").alias("key"), F.col("side.other.key").alias("other_key"))
     against = figures.select("match_id", F.col("key").alias("other_key"), F.col("goals").alias("goals_against"), F.col("xg").alias("xga"))

@@ -28,6 +28,8 @@ def test_match_results(spark):
     events = spark.createDataFrame(rows, schema_of("match_events"))
     assert sorted(map(tuple, match_results(events).collect())) == [
         ("m", "Ajax", "PSV", "W", 1.0, 0.0, 0.5, 0.0, 60.0, 3), ("m", "PSV", "Ajax", "L", 0.0, 1.0, 0.0, 0.5, None, 0)]
+    plan = match_results(events)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [match_id" in plan  # messages are dealt out before they are compared
     assert sorted(map(tuple, unclear_matches(events).collect())) == [("none", 0), ("one", 1), ("three", 3)]
 
 
