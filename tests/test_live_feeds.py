@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leaguelens.operators.match_results import match_results, unclear_matches
 from leaguelens.operators.team_names import team_spellings
+from leaguelens.plans import match_events
 from leaguelens.sources import messages
 from leaguelens.sources.tables import schema_of
 from leaguelens.streaming import latency
@@ -33,6 +34,20 @@ def test_match_results(spark):
     assert sorted(map(tuple, unclear_matches(events).collect())) == [("none", 0), ("one", 1), ("three", 3)]
 
 
+def test_updates_are_decoded_before_they_are_matched(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([event(1, "m", "Ajax", "PSV")], schema_of("match_events")).write.parquet(f"{tmp_path}/match_events.parquet")
+    spark.createDataFrame([(1, datetime.datetime(2025, 9, 1), "{}")], schema_of("stat_updates")).write.parquet(f"{tmp_path}/stat_updates.parquet")
+    plans, features = [], match_events.prematch.prematch_features
+
+    def watched(events, updates):
+        plans.append(updates._jdf.queryExecution().optimizedPlan().toString())
+        return features(events, updates)
+
+    monkeypatch.setattr(match_events.prematch, "prematch_features", watched)
+    assert match_events.prematch_features(spark, str(tmp_path)).count() == 2
+    assert "value" not in plans[0]
+
+
 def test_composed_and_decomposed_names_are_one_team(spark):
     composed, decomposed = "Br\u00f8ndby \u00c9", "Br\u00f8ndby E\u0301"
     first = spark.createDataFrame([(composed,), (decomposed,), (decomposed,), (None,), ("  ",)], "team_name string")
