@@ -50,12 +50,16 @@ def team_pipeline(features: list[str], settings: ForestSettings = TEAM_FOREST, l
 
 def player_pipeline(features: list[str], settings: ForestSettings = PLAYER_FOREST, label: str = "label",
                     weight: str = "weight") -> Pipeline:
-    """Assemble -> class-weighted random forest on unscaled features, sqrt(features) per split."""
+    """Assemble -> class-weighted random forest on unscaled features, sqrt(features) per split.
+
+    Each row's place in every tree is kept from level to level. Deep trees would otherwise be sent to all
+    tasks and walked from the root again for each level, which grows with both rows and trees.
+    """
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip")
     forest = RandomForestClassifier(
         featuresCol="features", labelCol=label, weightCol=weight, numTrees=settings.num_trees,
         maxDepth=settings.max_depth, minInstancesPerNode=settings.min_instances_per_node,
-        featureSubsetStrategy=settings.feature_subset, seed=settings.seed,
+        featureSubsetStrategy=settings.feature_subset, seed=settings.seed, cacheNodeIds=True,
     )
     return Pipeline(stages=[assembler, forest])
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from leaguelens.models import forest, registry
 from leaguelens.operators.team_features import SERVING_FEATURES
 from leaguelens.plans import league_tables, players, serving, training
-from leaguelens.session import Workspace
+from leaguelens.session import Workspace, checkpoint_root
 from leaguelens.sources.tables import read_table, tables_state
 
 
@@ -32,6 +32,18 @@ def test_serving_forest_and_reload(spark, sf_dir):
     assert reload.count() > 0 and reload.where(~F.col("same")).count() == 0
 
 
+def test_player_forest_keeps_places_of_rows_and_grows_the_same_trees(spark):
+    checkpoint_root(spark)
+    rows = [(float(i % 7), float(i * i % 11), i * i % 3 % 2, 1.0 + i % 2) for i in range(200)]
+    df = spark.createDataFrame(rows, "a double, b double, label int, weight double").coalesce(1)
+    pipeline = forest.player_pipeline(["a", "b"], forest.ForestSettings(num_trees=5, max_depth=6, min_instances_per_node=2))
+    assert pipeline.getStages()[-1].getCacheNodeIds()
+    kept = forest.forest_of(pipeline.fit(df)).toDebugString
+    pipeline.getStages()[-1].setCacheNodeIds(False)
+    walked = forest.forest_of(pipeline.fit(df)).toDebugString
+    assert kept.splitlines()[1:] == walked.splitlines()[1:] and "If" in kept
+
+
 def test_saved_models_belong_to_the_tables_they_were_fitted_on(spark, tmp_path):
     ws = Workspace.for_session(spark, str(tmp_path))
     states = []
