@@ -95,12 +95,16 @@ def with_split(df: DataFrame, key: list[str], test_fraction: float = 0.2, seed:
 
 
 def with_balanced_weights(df: DataFrame, label: str = "label", out: str = "weight") -> DataFrame:
-    """weight = n / (k * n_c): each class carries the same total weight n / k."""
+    """weight = n / (k * n_c): each class carries the same total weight n / k.
+
+    The weights, one row per class, are sent to the rows. Rows dealt by class would end up in as many
+    tasks as there are classes, however many rows there are, and a model fitted on them stays there.
+    """
     per_class = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n_c"))
     totals = per_class.agg(F.sum("_n_c").alias("_n"), F.count(F.lit(1)).alias("_k"))
     per_class = with_single_row(per_class, totals)
     weights = per_class.select(label, (F.col("_n") / (F.col("_k") * F.col("_n_c"))).alias(out))
-    return df.join(weights, label, "left")
+    return df.join(F.broadcast(weights), label, "left")
 
 
 def position_codes(training: DataFrame, col: str = "position") -> DataFrame:

@@ -445,3 +445,15 @@ def test_missing_ranking_breaks_no_rule(spark):
     df = spark.createDataFrame([row], "league string, season string, team_name string, row_id long, games_played int, wins int, "
                                       "draws int, losses int, goals_for int, goals_against int, points int, ranking int, top_6_label int")
     assert [r.rule for r in indexing.invariant_violations(df).collect()] == ["balance"]
+
+
+def test_class_weights_leave_rows_where_they_are(spark):
+    rows = spark.range(0, 60, 1, 6).select((F.col("id") % 3 == 0).cast("int").alias("label"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent whole
+    try:
+        weighted = prep.with_balanced_weights(rows)
+        assert weighted.select(F.spark_partition_id()).distinct().count() == 6
+        assert {tuple(r) for r in weighted.collect()} == {(1, 1.5), (0, 0.75)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
