@@ -47,8 +47,10 @@ def _nonempty(c: Column) -> Column:
 
 def _dealt_out(pages: DataFrame) -> DataFrame:
     """The same pages, dealt to all tasks. Pages are few and long, so that a file with an hour's parsing is
-    still small enough to be read by one task."""
-    return pages.repartition("page_id")
+    still small enough to be read by one task. The number of parts is given, as parts would otherwise be
+    merged by their size, which says little of the time that parsing takes."""
+    parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pages.repartition(parts, "page_id")
 
 
 def team_payload_text(html: Column) -> Column:

@@ -457,3 +457,11 @@ def test_class_weights_leave_rows_where_they_are(spark):
         assert {tuple(r) for r in weighted.collect()} == {(1, 1.5), (0, 0.75)}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_pages_are_parsed_by_all_tasks(spark):
+    columns = "page_id bigint, league string, season int, fetched_at timestamp, http_status int, html string"
+    fetched = dt.datetime(2025, 9, 1)
+    stored = spark.createDataFrame([(i, "A", 2020, fetched, 200, "") for i in range(64)], columns).coalesce(1)
+    status = pages.payload_status(stored)
+    assert status.select("has_payload", F.spark_partition_id()).distinct().count() == 8
