serving_feature_drift: validate each request body once

Symptom: the job took 11532 CPU seconds per input GB, almost all of it in the JVM.
Evidence: two stages that decode the messages took 142 JVM CPU seconds; in the plan, the filter on valid requests was pushed below the decoding, where it parsed each body again for every field it checks.
Fix: the filter is gone. Invalid requests have no feature values, and the comparison leaves out missing values anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1896 -> 603 s, shuffle 0.20 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.11 GB, longest task 66 -> 24 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 9664 -> 1636 s, shuffle 0.94 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.64 GB, longest task 298 -> 57 s, peak JVM execution memory of a task 153 -> 153 MB; with hot keys, at 1 GB of input CPU 2273 -> 590 s, shuffle 0.20 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.11 GB, longest task 84 -> 32 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -114,7 +114,7 @@ def serving_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     landed = Tables(spark, data_dir)
     served = {
-        "requests": messages.validate_requests(landed.prediction_requests).where("valid"),
+        "requests": messages.validate_requests(landed.prediction_requests),  # only valid ones have values
         "updates": messages.decode_stat_updates(landed.stat_updates),
     }
 

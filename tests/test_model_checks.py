@@ -11,8 +11,11 @@ from leaguelens.models import forest
 from leaguelens.models.evaluation import auc_by_group
 from leaguelens.models.forest import ForestSettings
 from leaguelens.operators.drift import distribution_distance
-from leaguelens.operators.team_features import TEAM_FEATURES
+from leaguelens.operators.team_features import SERVING_FEATURES, TEAM_FEATURES
+from leaguelens.plans import model_checks
 from leaguelens.plans.model_checks import backtest, model_comparison, season_examples
+from leaguelens.sources import messages
+from leaguelens.sources.tables import Tables
 
 SMALL = ForestSettings(num_trees=5, max_depth=3)
 
@@ -84,6 +87,16 @@ def test_distance_equals_brute_force(spark):
     assert (found["apart"].distance, found["same"].distance, found["odd"].distance) == (1.0, 0.0, None)
 
 
+def test_drift_parses_each_message_once_and_leaves_out_invalid_requests(spark, small_dir, monkeypatch):
+    seen = []
+    monkeypatch.setattr(model_checks, "distribution_distance", lambda values, group: seen.append(values) or distribution_distance(values, group))
+    found = {r.feature: r.served_count for r in model_checks.serving_feature_drift(spark, small_dir).where("source = 'requests'").collect()}
+    assert seen[0]._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 2  # requests and updates
+    requests = messages.validate_requests(Tables(spark, small_dir).prediction_requests)
+    counts = {r.valid: r["count"] for r in requests.groupBy("valid").count().collect()}
+    assert counts[False] and found == dict.fromkeys(SERVING_FEATURES, counts[True])
+
+
 def test_nothing_to_evaluate_still_gives_one_row(spark):
     scored = spark.createDataFrame([], "probability double, label int")
     assert [tuple(r) for r in auc_by_group(scored, []).collect()] == [(None, 0, 0)]
