serving_feature_drift: work out the compared values once

Symptom: the job decoded every message and prepared every value twice and took 2670 CPU seconds per input GB.
Evidence: two stages read the same 255787 rows; the second only served the counts and means, joined to the result at the end.
Fix: counts and means now come from the rows that are stored for the running sums, in the same aggregate as the distance, without the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1896 -> 603 s, shuffle 0.20 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.11 GB, longest task 66 -> 24 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 9664 -> 1636 s, shuffle 0.94 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.64 GB, longest task 298 -> 57 s, peak JVM execution memory of a task 153 -> 153 MB; with hot keys, at 1 GB of input CPU 2273 -> 590 s, shuffle 0.20 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.11 GB, longest task 84 -> 32 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -21,12 +21,14 @@ def distribution_distance(values: DataFrame, group: list[str]) -> DataFrame:
     sides = {"reference": F.col("reference"), "other": ~F.col("reference")}
     counted = values.where(F.col("value").isNotNull() & ~F.isnan("value")).groupBy(*group, "value").agg(
         *(F.count_if(side).alias(f"{name}_n") for name, side in sides.items()))
-    totals = counted.groupBy(*group).agg(
-        *(F.sum(f"{name}_n").alias(f"{name}_count") for name in sides),
-        *(F.try_divide(F.sum(F.col("value") * F.col(f"{name}_n")), F.sum(f"{name}_n")).alias(f"{name}_mean") for name in sides))
+    totals = counted.groupBy(*group).agg(*(F.sum(f"{name}_n").alias(f"{name}_count") for name in sides))
     a, b, all_a, all_b = (F.col(c).cast("decimal(19,0)") for c in ("reference_n", "other_n", "reference_count", "other_count"))
-    ahead = counted.join(totals, group).withColumn("ahead", (a * all_b - b * all_a).cast(EXACT))
-    summed = with_prefix_sum(ahead.select(*group, "value", "ahead"), group, ["value"], "ahead", "before")
-    widest = summed.groupBy(*group).agg(F.max(F.abs(F.col("before") + F.col("ahead"))).alias("widest"))
+    ahead = counted.join(totals, group).select(*counted.columns, (a * all_b - b * all_a).cast(EXACT).alias("ahead"))
+    # These rows are stored on the way, so what follows does not work out the values again.
+    summed = with_prefix_sum(ahead, group, ["value"], "ahead", "before")
+    found = summed.groupBy(*group).agg(
+        *(F.sum(f"{name}_n").alias(f"{name}_count") for name in sides),
+        *(F.try_divide(F.sum(F.col("value") * F.col(f"{name}_n")), F.sum(f"{name}_n")).alias(f"{name}_mean") for name in sides),
+        F.max(F.abs(F.col("before") + F.col("ahead"))).alias("widest"))
     distance = F.try_divide(F.col("widest").cast("double"), F.col("reference_count").cast("double") * F.col("other_count"))
-    return totals.join(widest, group).withColumn("distance", distance).drop("widest")
+    return found.withColumn("distance", distance).drop("widest")

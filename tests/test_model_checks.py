@@ -87,6 +87,13 @@ def test_distance_equals_brute_force(spark):
     assert (found["apart"].distance, found["same"].distance, found["odd"].distance) == (1.0, 0.0, None)
 
 
+def test_values_to_compare_are_worked_out_once(spark):
+    rows = spark.createDataFrame([("a", True, "1"), ("a", False, "2"), ("a", False, None), (None, True, "1")], "g string, reference boolean, body string")
+    found = distribution_distance(rows.select("g", "reference", F.col("body").cast("double").alias("value")), ["g"])
+    assert "body" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert list(map(tuple, found.collect())) == [("a", 1, 1, 1.0, 2.0, 1.0)]
+
+
 def test_drift_parses_each_message_once_and_leaves_out_invalid_requests(spark, small_dir, monkeypatch):
     seen = []
     monkeypatch.setattr(model_checks, "distribution_distance", lambda values, group: seen.append(values) or distribution_distance(values, group))
