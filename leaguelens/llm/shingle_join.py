op13_shingle_join: shuffle the sets and their keys once

Symptom: over 0.10 GB of documents the join wrote 482 MB of shuffle data and read 542 MB.
Evidence: the wide rows with each set's keys and counts were shuffled again by every step that used them, since each chose the compared texts anew; the 5.5 million keys were shuffled twice, once to count them and once to join them, though few are shared.
Fix: the compared texts are chosen by id and digest first, so the wide rows are moved once for that and stored; a window counts the keys, and the join reads the same shuffle.
Effect: at 0.6 GB of input CPU 566 -> 609 s, shuffle 2.95 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.72 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 370 -> 269 MB; at 6 GB of input CPU 5028 -> 4058 s, shuffle 30.45 -> 14.57 GB, spill 0.00 -> 0.00 GB, read 32.90 -> 27.24 GB, longest task 70 -> 83 s, peak JVM execution memory of a task 673 -> 282 MB; with hot keys, at 0.6 GB of input CPU 3565 -> 2873 s, shuffle 1.63 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 0.97 GB, longest task 158 -> 136 s, peak JVM execution memory of a task 141 -> 141 MB.

@@ -17,7 +17,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -69,12 +69,16 @@ def _digest(values: np.ndarray) -> bytes:
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
-    """``bucket`` and ``class``: classes with a key in common. Of buckets with the same members one stays."""
-    posted = classes.select("class", F.explode("keys").alias("bucket"))
-    members = [F.bit_xor(F.xxhash64("class", F.lit(i))).alias(f"members_{i}") for i in range(2)]
-    shared = posted.groupBy("bucket").agg(F.count("*").alias("n"), *members).where("n > 1")
-    once = shared.groupBy("n", "members_0", "members_1").agg(F.min("bucket").alias("bucket"))
-    return posted.join(once.select("bucket", "n"), "bucket")
+    """``bucket`` and ``class``: classes with a key in common. Of buckets with the same members one stays.
+
+    Nearly all keys belong to one class only. They are shuffled once, and the others go on from there.
+    """
+    posted = classes.select("class", F.explode("keys").alias("bucket")).where("bucket is not null")
+    bucket = Window.partitionBy("bucket")
+    shared = posted.withColumn("n", F.count("*").over(bucket)).where("n > 1")
+    members = {f"members_{i}": F.bit_xor(F.xxhash64("class", F.lit(i))).over(bucket) for i in range(2)}
+    once = shared.withColumns(members).groupBy("n", *members).agg(F.min("bucket").alias("bucket"))
+    return shared.join(once.select("bucket"), "bucket")
 
 
 def _proposed(buckets: DataFrame, points: DataFrame, share: int, spanning: bool) -> DataFrame:
@@ -160,10 +164,12 @@ def joined_documents(documents: DataFrame, size: int = 5, share: int = 80) -> Da
 
     rows = stored(map_texts(documents, describe, "n_shingles long, set_key binary, keys array<long>, counts binary"), "sets")
     linked = rows.where("n_shingles > 0 and doc_id is not null")
-    one = F.first(F.struct("keys", "counts")).alias("set")
-    classes = stored(linked.groupBy("set_key").agg(F.min("doc_id").alias("class"), one), "classes")
-    one_set = classes.groupBy("class").agg(F.min_by("set", "set_key").alias("set")).select("class", "set.*")
-    found = _joined(one_set, documents, size, share)
+    classes = stored(linked.groupBy("set_key").agg(F.min("doc_id").alias("class")), "classes")
+    compared = classes.groupBy("class").agg(F.min("set_key").alias("set_key"))
+    # The sets are wide: only once it is known which ones are compared are they moved, and then once.
+    one_set = linked.withColumnRenamed("doc_id", "class").join(compared, ["class", "set_key"], "left_semi")
+    one_set = one_set.dropDuplicates(["class", "set_key"]).select("class", "keys", "counts")
+    found = _joined(stored(one_set, "compared"), documents, size, share)
     of_set = classes.join(found, "class", "left").select("set_key", F.coalesce("component", "class").alias("component_id"))
     key = F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("set_key")).alias("set_key")
     joined = rows.select("doc_id", "n_shingles", key).join(of_set, "set_key", "left")

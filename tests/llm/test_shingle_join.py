@@ -62,6 +62,22 @@ def test_similar_sets_have_a_part_in_common():
             assert most == 0 or np.isin(part_keys(whole, 90), part_keys(less, 90)).any()
 
 
+def test_keys_are_shuffled_once(spark):
+    rows = [(1, [7, 8, 9]), (2, [7, 8]), (3, [9, 5]), (4, [6]), (5, [])]
+    buckets = shingle_join._buckets(spark.createDataFrame(rows, "class long, keys array<long>"))
+    assert sorted(tuple(r) for r in buckets.collect()) == [(7, 1, 2), (7, 2, 2), (9, 1, 2), (9, 3, 2)]
+    assert "ReusedExchange" in buckets._jdf.queryExecution().executedPlan().toString()
+
+
+def test_one_text_of_a_repeated_id_is_compared(spark):
+    words = [f"w{i}" for i in range(60)]
+    texts = {"x": " ".join(words), "near x": " ".join([*words[:-1], "end"]), "y": " ".join(reversed(words)), "near y": " ".join(["end", *words[-2::-1]])}
+    rows = [(1, texts["x"]), (1, texts["y"]), (1, texts["y"]), (2, texts["near x"]), (3, texts["near y"])]
+    found = {(r.doc_id, r.component_id) for r in joined_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    compared = min("xy", key=lambda name: shingle_join._digest(shingles(texts[name].encode(), 5)))
+    assert found == {(1, 1), (2, 1 if compared == "x" else 2), (3, 1 if compared == "y" else 3)}
+
+
 def test_odd_documents(spark):
     rows = [(5, "one two"), (3, "ONE  two\n"), (4, None), (None, "one two"), (6, " "), (7, ""), (5, "one two"), (8, "two one")]
     documents = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"component": F.lit("x"), "bucket": F.lit("x")})
